@@ -144,6 +144,14 @@ class Star:
                      **kwargs) -> Star:
         return cls(Extracts(spark, source_dir), kind, **kwargs)
 
+    def with_dimensions(self, tables: Mapping[str, DataFrame]) -> Star:
+        """A star over the same extracts with some dimensions replaced by ``tables``;
+        the other dimensions already materialised are shared."""
+        other = Star(self.extracts, self.kind, self.sentinels, tables=tables,
+                     rows_per_task=self.rows_per_task)
+        other._small.update({k: v for k, v in self._small.items() if k not in tables})
+        return other
+
     # -- dimensions -----------------------------------------------------------------
 
     def build_dimension(self, name: str) -> DataFrame:
@@ -164,14 +172,19 @@ class Star:
 
     # -- facts ----------------------------------------------------------------------
 
-    def deaths(self) -> DataFrame:
-        """Source rows of the fact: deaths passing the sentinel rule, with parsed time."""
-        return (death_rows(self.extracts.fatalities, self.sentinels)
+    def deaths(self, source: DataFrame | None = None) -> DataFrame:
+        """Source rows of the fact: deaths passing the sentinel rule, with parsed time.
+
+        ``source`` replaces the fatality extract, e.g. with one batch of a stream.
+        """
+        fatalities = self.extracts.fatalities if source is None else source
+        return (death_rows(fatalities, self.sentinels)
                 .withColumn(_PARSED_TIME, parse_time("time")))
 
     def fact_rows(self, dims: Iterable[str] | None = None,
                   carry: Mapping[str, Sequence[str]] | None = None,
-                  required: Iterable[str] = ()) -> DataFrame:
+                  required: Iterable[str] = (),
+                  source: DataFrame | None = None) -> DataFrame:
         """Death rows with the keys of ``dims`` (default: all) and carried attributes.
 
         ``carry`` names dimension attributes to bring along (J5-style related fields);
@@ -182,7 +195,7 @@ class Star:
         required = set(required)
         wanted = list(dims) if dims is not None else list(self.spec)
         wanted = [d for d in self.spec if d in set(wanted) | set(carry) | required | {"lga"}]
-        rows = self.deaths()
+        rows = self.deaths(source)
         for name in wanted:
             spec = self.spec[name]
             table = self._table(name)

@@ -18,12 +18,12 @@ deaths AS (
 
 # A valid time cell normalised to HH:MM:SS, else NULL; {c} is the cell.
 _TIME_SQL = """CASE WHEN regexp_full_match({c}, '([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}})')
-   AND CAST(regexp_extract({c}, '^([0-9]+):', 1) AS INTEGER) <= 23
-   AND CAST(regexp_extract({c}, ':([0-9]+):', 1) AS INTEGER) <= 59
-   AND CAST(regexp_extract({c}, ':([0-9]+)$', 1) AS INTEGER) <= 59
-  THEN printf('%02d:%02d:%02d', CAST(regexp_extract({c}, '^([0-9]+):', 1) AS INTEGER),
-              CAST(regexp_extract({c}, ':([0-9]+):', 1) AS INTEGER),
-              CAST(regexp_extract({c}, ':([0-9]+)$', 1) AS INTEGER)) END"""
+   AND TRY_CAST(regexp_extract({c}, '^([0-9]+):', 1) AS INTEGER) <= 23
+   AND TRY_CAST(regexp_extract({c}, ':([0-9]+):', 1) AS INTEGER) <= 59
+   AND TRY_CAST(regexp_extract({c}, ':([0-9]+)$', 1) AS INTEGER) <= 59
+  THEN printf('%02d:%02d:%02d', TRY_CAST(regexp_extract({c}, '^([0-9]+):', 1) AS INTEGER),
+              TRY_CAST(regexp_extract({c}, ':([0-9]+):', 1) AS INTEGER),
+              TRY_CAST(regexp_extract({c}, ':([0-9]+)$', 1) AS INTEGER)) END"""
 
 
 def time_sql(cell: str) -> str:
@@ -93,8 +93,8 @@ population_rows AS (
                                               ORDER BY src_pos DESC LIMIT 2))
 ),
 population_by_name AS (
-  SELECT lga_name, arg_max(lga_code, src_pos) AS lga_code,
-         CAST(arg_max(pop_2023, src_pos) AS DOUBLE) AS population
+  SELECT lga_name, arg_max({'v': lga_code}, src_pos).v AS lga_code,
+         CAST(arg_max({'v': pop_2023}, src_pos).v AS DOUBLE) AS population
   FROM population_rows GROUP BY lga_name
 ),
 dim_lga_wide AS (

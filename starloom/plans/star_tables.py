@@ -194,7 +194,7 @@ FACT_FATALITIES_WIDE_SQL = over_star("SELECT * FROM fact_wide")
 CRASH_DWELLINGS_LOOKUP_SQL = over_star("""
 SELECT c.src_pos, c.crash_id, c.lga_name, l.dwellings
 FROM crashes c
-LEFT JOIN (SELECT lga_name, arg_max(lga_size, lga_id) AS dwellings FROM dim_lga GROUP BY lga_name) l
+LEFT JOIN (SELECT lga_name, arg_max({'v': lga_size}, lga_id).v AS dwellings FROM dim_lga GROUP BY lga_name) l
   ON c.lga_name = l.lga_name""")
 REJECTED_FATALITIES_SQL = """
 SELECT * FROM (
