@@ -90,3 +90,22 @@ def align_by_position(left: DataFrame, right: DataFrame, right_cols: Sequence[st
     lnum = number_rows(left, [order_col], "__row")
     rnum = number_rows(right.select(order_col, *right_cols), [order_col], "__row").drop(order_col)
     return lnum.join(rnum, "__row", "left").drop("__row")
+
+
+def extend_surrogate_keys(seen: DataFrame, existing: DataFrame | None, cols: Sequence[str],
+                          key: str, order_col: str = "src_pos") -> DataFrame:
+    """Keys for tuples of ``seen`` that ``existing`` lacks, numbered after its keys.
+
+    New tuples (NULL equal to NULL) are numbered in order of first appearance, so
+    extending batch by batch gives the keys a single pass over all rows would give
+    when the batches arrive in ``order_col`` order. Returns ``key`` and ``cols``.
+    """
+    from starloom.operators.joins import null_safe_join
+    firsts = distinct_first_seen(seen, cols, order_col, "__first")
+    start = 0
+    if existing is not None:
+        firsts = null_safe_join(firsts, existing.select(*cols), list(cols), list(cols),
+                                "left_anti")
+        start = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    numbered = number_rows(firsts, ["__first"], "__n")
+    return numbered.select((F.col("__n") + F.lit(start)).cast("long").alias(key), *cols)

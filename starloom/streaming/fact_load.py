@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import hour_of_day, parse_time, prefixed_key, time_group
-from starloom.operators.joins import null_safe_join
-from starloom.operators.keys import distinct_first_seen, number_rows
+from starloom.operators.keys import extend_surrogate_keys, number_rows
 from starloom.plans.star import FACT_KEYS, Star
 from starloom.sources.files import stream_glob
 from starloom.sources.raw import Extracts
@@ -25,19 +24,6 @@ from starloom.streaming.common import (all_batches, earlier_batches, job_folder,
 STATIC_DIMENSIONS = ["date", "location", "vehicle", "event", "lga", "speed"]
 
 
-def add_new_members(seen: DataFrame, existing: DataFrame | None, cols: list[str],
-                    key: str) -> DataFrame:
-    """Members of ``seen`` (with first positions) missing from ``existing``, numbered
-    after the existing keys in order of first position."""
-    firsts = distinct_first_seen(seen, cols, "src_pos", "__first")
-    start = 0
-    if existing is not None:
-        firsts = null_safe_join(firsts, existing.select(*cols), cols, cols, "left_anti")
-        start = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    numbered = number_rows(firsts, ["__first"], "__n")
-    return numbered.select((F.col("__n") + F.lit(start)).cast("long").alias(key), *cols)
-
-
 def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> DataFrame:
     """Stream fatality files at ``path`` into ``out/fact``, ``out/dim_time`` and
     ``out/dim_people``; crash-derived dimensions come from ``source_dir``."""
@@ -49,13 +35,13 @@ def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> Dat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         people_before = earlier_batches(spark, paths["dim_people"], batch_id)
-        new_people = add_new_members(batch, people_before, ["age_group", "gender"], "people_id")
+        new_people = extend_surrogate_keys(batch, people_before, ["age_group", "gender"], "people_id")
         write_batch(new_people, paths["dim_people"], batch_id)
 
         times = (batch.select("src_pos", parse_time("time").alias("time"))
                  .filter(F.col("time").isNotNull()))
         times_before = earlier_batches(spark, paths["dim_time"], batch_id)
-        new_times = add_new_members(times, times_before, ["time"], "time_id")
+        new_times = extend_surrogate_keys(times, times_before, ["time"], "time_id")
         new_times = new_times.select("time_id", "time", hour_of_day("time").alias("hour"),
                                      time_group(hour_of_day("time")).alias("time_group"))
         write_batch(new_times, paths["dim_time"], batch_id)
