@@ -61,3 +61,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, inside the shared folder."""
     return f"{shared_dir(spark)}/starloom/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers of this session.
+
+    Jobs that run Python inside tasks (Arrow or pandas functions) call this. On a
+    cluster where the package is installed on executors, or shipped with
+    ``--py-files``, nothing is needed; otherwise a zip of the package is written to
+    the shared folder (when it is a local or mounted path) and added with
+    ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import starloom
+
+    sc = spark.sparkContext
+    if getattr(sc, "_starloom_shipped", False):
+        return
+    folder = shared_dir(spark)
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        sc._starloom_shipped = True
+        return
+    root = os.path.dirname(os.path.abspath(starloom.__file__))
+    target_dir = os.path.join(local, "starloom", "pyfiles")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"starloom-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    sc._starloom_shipped = True
