@@ -31,8 +31,13 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder by column position with a fixed schema; bad rows fail the read."""
+    """Read a CSV folder by column position with a fixed schema; bad rows fail the read.
+
+    Quoted values may hold line breaks, so files are parsed whole (one task per part
+    file; a folder written by Spark has one part per writing task).
+    """
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+            .option("multiLine", "true")
             .option("enforceSchema", "true").csv(path))
 
 
