@@ -19,10 +19,13 @@ CSV_OPTIONS = {
     "escape": '"',
     "quoteAll": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On read, an unquoted empty field becomes this marker and then NULL, while a quoted
+# empty field ("") stays the empty string.
+NULL_MARK = "\u0000null\u0000"
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NULL_MARK, emptyValue="")
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -36,7 +39,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Quoted values may hold line breaks, so files are parsed whole (one task per part
     file; a folder written by Spark has one part per writing task).
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return (spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST")
             .option("multiLine", "true")
             .option("enforceSchema", "true").csv(path))
 
