@@ -28,13 +28,18 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], key: str,
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, materialize_input: bool = True) -> DataFrame:
     """Add ``key`` = 1..n in the order of ``order_cols``, without gaps or deduplication.
 
     ``order_cols`` must order the rows totally and its first column must be numeric;
     the numbers then depend only on the rows, never on partitioning.
     """
     order = _order(order_cols)
+    if materialize_input:
+        # The rows are read several times below (count, bounds, bucket sizes, numbering);
+        # computing them once into the checkpoint folder also fixes them for all reads.
+        from starloom.operators.materialize import materialize
+        df = materialize(df)
     total = df.count()
     if total <= rows_per_task:
         return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))

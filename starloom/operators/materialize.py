@@ -31,10 +31,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 class SmallTable:
-    """A materialised table together with its row count."""
+    """A materialised table together with its row count.
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-        self.df = materialize(df)
+    ``stored=True`` marks a table already read from files, which needs no checkpoint.
+    """
+
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, stored: bool = False):
+        self.df = df if stored else materialize(df)
         self.rows = self.df.count()
         self.max_rows = max_rows
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.materialize import materialize
 from starloom.operators.integrity import foreign_key_violations, primary_key_violations
 from starloom.plans.star import Star
 from starloom.plans.star_sql import over_star
@@ -26,8 +27,11 @@ def primary_key_report(star: Star) -> DataFrame:
 
 
 def foreign_key_report(star: Star) -> DataFrame:
+    # The fact is read once per foreign key; materialise it once instead of
+    # recomputing its joins and numbering for each of them.
+    fact = materialize(star.fact())
     refs = [(col, star.dimension(dim), PRIMARY_KEYS[dim]) for col, dim in FOREIGN_KEYS]
-    return foreign_key_violations(star.fact(), "fact_id", refs)
+    return foreign_key_violations(fact, "fact_id", refs)
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:

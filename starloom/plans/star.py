@@ -114,6 +114,17 @@ DIMENSION_TABLES = {
 }
 
 
+# Materialised dimensions shared by stars over the same unchanged extracts.
+_SHARED: dict[tuple, dict[str, SmallTable]] = {}
+_SHARED_FACTS: dict[tuple, dict[str, DataFrame]] = {}
+
+
+def _signature(spark: SparkSession, source_dir: str) -> tuple:
+    from starloom.sources.files import file_signature
+    return tuple(file_signature(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
+                 for name in ("crashes", "fatalities", "dwellings", "population"))
+
+
 def death_rows(fatalities: DataFrame,
                sentinels: Sequence[tuple[str, object]] = SENTINEL_RULE) -> DataFrame:
     """Fatality rows that pass the sentinel rule, repeats kept."""
@@ -130,19 +141,34 @@ class Star:
     def __init__(self, extracts: Extracts, kind: str = "wide",
                  sentinels: Sequence[tuple[str, object]] = SENTINEL_RULE,
                  tables: Mapping[str, DataFrame] | None = None,
-                 rows_per_task: int = ROWS_PER_TASK):
+                 rows_per_task: int = ROWS_PER_TASK, tables_stored: bool = False):
         self.extracts = extracts
         self.kind = kind
         self.spec = STARS[kind]
         self.sentinels = tuple(sentinels)
         self.rows_per_task = rows_per_task
         self._given = dict(tables or {})
+        self.tables_stored = tables_stored
         self._small: dict[str, SmallTable] = {}
+        self._facts: dict[str, DataFrame] = {}
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, kind: str = "wide",
                      **kwargs) -> Star:
-        return cls(Extracts(spark, source_dir), kind, **kwargs)
+        """A star over ``source_dir``.
+
+        Within one session, stars over unchanged extracts (same files, sizes and
+        modification times) share their materialised dimensions, so a series of
+        reports builds each dimension once.
+        """
+        star = cls(Extracts(spark, source_dir), kind, **kwargs)
+        if kwargs:
+            return star
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), kind,
+               _signature(spark, source_dir))
+        star._small = _SHARED.setdefault(key, {})
+        star._facts = _SHARED_FACTS.setdefault(key, {})
+        return star
 
     def with_dimensions(self, tables: Mapping[str, DataFrame]) -> Star:
         """A star over the same extracts with some dimensions replaced by ``tables``;
@@ -163,7 +189,10 @@ class Star:
     def _table(self, name: str) -> SmallTable:
         if name not in self._small:
             df = self._given.get(name)
-            self._small[name] = SmallTable(df if df is not None else self.build_dimension(name))
+            if df is not None:
+                self._small[name] = SmallTable(df, stored=self.tables_stored)
+            else:
+                self._small[name] = SmallTable(self.build_dimension(name))
         return self._small[name]
 
     def dimension(self, name: str) -> DataFrame:
@@ -187,7 +216,7 @@ class Star:
                   source: DataFrame | None = None) -> DataFrame:
         """Death rows with the keys of ``dims`` (default: all) and carried attributes.
 
-        ``carry`` names dimension attributes to bring along (J5-style related fields);
+        ``carry`` names dimension attributes to bring along;
         for ``required`` dimensions rows without a key are dropped, as an inner join on
         the key would. The area join is always made, since it sets the row count.
         """
@@ -206,8 +235,12 @@ class Star:
 
     def fact(self) -> DataFrame:
         """The fact table: 'Fact<n>' numbered by (src_pos, lga_id), crash number, keys."""
+        if "fact" in self._facts:
+            return self._facts["fact"]
         keys = FACT_KEYS[self.kind]
         rows = self.fact_rows().select("src_pos", "crash_id", *keys)
         numbered = number_rows(rows, ["src_pos", "lga_id"], "fact_no", self.rows_per_task)
-        return numbered.select(prefixed_key("Fact", "fact_no").alias("fact_id"), "crash_id", *keys)
+        fact = numbered.select(prefixed_key("Fact", "fact_no").alias("fact_id"), "crash_id", *keys)
+        self._facts["fact"] = fact
+        return fact
 

@@ -140,11 +140,11 @@ def write_star(star: Star, out_dir: str) -> DataFrame:
     written = {}
     for name in DIMENSION_TABLES[star.kind]:
         path = f"{out_dir}/dim_{name}"
-        star.build_dimension(name).write.mode("overwrite").parquet(path)
+        star.dimension(name).write.mode("overwrite").parquet(path)
         written[name] = spark.read.parquet(path)
     built = Star(star.extracts, star.kind, star.sentinels,
                  tables={k: v for k, v in written.items() if k != "crash"},
-                 rows_per_task=star.rows_per_task)
+                 rows_per_task=star.rows_per_task, tables_stored=True)
     fact_path = f"{out_dir}/fact"
     built.fact().write.mode("overwrite").parquet(fact_path)
     return spark.read.parquet(fact_path)

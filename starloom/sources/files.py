@@ -38,3 +38,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def file_signature(spark: SparkSession, path: str) -> tuple:
+    """(name, size, modification time) of every file under ``path``."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return ()
+    found = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(),
+                      status.getModificationTime()))
+    return tuple(sorted(found))
