@@ -56,8 +56,9 @@ def parse_time(cell: Column | str) -> Column:
     second 0-59; '4:5:0' and '04:05:00' give the same value.
     """
     c = _col(cell)
-    parts = [F.regexp_extract(c, TIME_CELL_PATTERN, i).try_cast("int") for i in (1, 2, 3)]
-    hour, minute, second = parts
+    # One anchored regex checks the shape; the fields then come from a plain split.
+    parts = F.split(c, ":")
+    hour, minute, second = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
     valid = (c.rlike(TIME_CELL_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59))
     return F.when(valid, F.format_string("%02d:%02d:%02d", hour, minute, second))
 

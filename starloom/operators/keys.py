@@ -114,3 +114,30 @@ def extend_surrogate_keys(seen: DataFrame, existing: DataFrame | None, cols: Seq
         start = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     numbered = number_rows(firsts, ["__first"], "__n")
     return numbered.select((F.col("__n") + F.lit(start)).cast("long").alias(key), *cols)
+
+
+def first_seen_many(df: DataFrame, groupings: dict[str, Sequence[str]],
+                    order_col: str = "src_pos") -> dict[str, DataFrame]:
+    """First positions of the distinct tuples of several column sets, in one pass.
+
+    One ``GROUPING SETS`` aggregate reads ``df`` once and keeps partial minima per
+    set before its shuffle; its result is materialised and split by ``grouping_id``.
+    Each returned table has the set's columns and ``__first``.
+    """
+    from starloom.operators.materialize import materialize
+    cols: list[str] = []
+    for group in groupings.values():
+        cols.extend(c for c in group if c not in cols)
+    unique_sets: list[tuple[str, ...]] = []
+    for group in groupings.values():
+        if frozenset(group) not in {frozenset(u) for u in unique_sets}:
+            unique_sets.append(tuple(group))
+    staged = materialize(
+        df.groupingSets([[F.col(c) for c in g] for g in unique_sets], *cols)
+        .agg(F.min(order_col).alias("__first"), F.grouping_id().alias("__gid")))
+    out = {}
+    width = len(cols)
+    for name, group in groupings.items():
+        gid = sum(1 << (width - 1 - i) for i, c in enumerate(cols) if c not in group)
+        out[name] = staged.filter(F.col("__gid") == gid).select(*group, "__first")
+    return out

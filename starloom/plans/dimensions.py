@@ -7,6 +7,9 @@ built from the unfiltered extracts and keep members that no fact uses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +17,68 @@ from starloom.functions.columns import (festival_flag, hour_of_day, parse_time,
                                         time_group, weekday_number)
 from starloom.operators.filters import trim_footer
 from starloom.operators.joins import lookup_value
-from starloom.operators.keys import number_rows, surrogate_keys
+from starloom.operators.keys import distinct_first_seen, number_rows, surrogate_keys
 from starloom.sources.raw import DWELLINGS_FOOTER_ROWS, POPULATION_FOOTER_ROWS
 
 
+@dataclass(frozen=True)
+class FirstSeen:
+    """A dimension of the distinct tuples of ``cols``, keyed 1..n by first position,
+    then shaped by ``finish``."""
+
+    cols: tuple[str, ...]
+    key: str
+    finish: Callable[[DataFrame], DataFrame] = lambda df: df
+
+    def from_firsts(self, firsts: DataFrame) -> DataFrame:
+        """Build from distinct tuples that carry their first position in ``__first``."""
+        keyed = number_rows(firsts, ["__first"], self.key).select(self.key, *self.cols)
+        return self.finish(keyed)
+
+    def build(self, rows: DataFrame) -> DataFrame:
+        return self.from_firsts(distinct_first_seen(rows, self.cols, "src_pos", "__first"))
+
+
+def _with_weekday_number(df: DataFrame) -> DataFrame:
+    return df.withColumn("weekday_num", weekday_number("dayweek"))
+
+
+def _with_festival(df: DataFrame) -> DataFrame:
+    return df.withColumn("festival", festival_flag("christmas", "easter"))
+
+
+def _as_speed_zone(df: DataFrame) -> DataFrame:
+    return df.withColumnRenamed("speed_limit", "speed_zone")
+
+
+def _as_road(df: DataFrame) -> DataFrame:
+    return df.select(prefixed_key("Road", "road_no").alias("road_id"),
+                     F.col("speed_limit").alias("speed_zone"), "road_type")
+
+
+# Dimensions made of distinct crash tuples; the star builds all it needs in one pass.
+CRASH_FIRST_SEEN = {
+    "date": FirstSeen(("year", "month", "dayweek"), "date_id"),
+    "date_wide": FirstSeen(("year", "month", "dayweek", "day_of_week"), "date_id",
+                           _with_weekday_number),
+    "location": FirstSeen(("state", "sa4_name"), "location_id"),
+    "location_wide": FirstSeen(("state", "sa4_name", "remoteness_area"), "location_id"),
+    "vehicle": FirstSeen(("bus", "heavy_rigid", "articulated"), "vehicle_id"),
+    "event": FirstSeen(("christmas", "easter"), "event_id"),
+    "event_wide": FirstSeen(("christmas", "easter"), "event_id", _with_festival),
+    "speed": FirstSeen(("speed_limit",), "speed_id", _as_speed_zone),
+    "road": FirstSeen(("speed_limit", "road_type"), "road_no", _as_road),
+}
+
+
 def dim_date(crashes: DataFrame) -> DataFrame:
     """Distinct (year, month, weekday name) of crashes; not calendar days."""
-    return surrogate_keys(crashes, ["year", "month", "dayweek"], "date_id")
+    return CRASH_FIRST_SEEN["date"].build(crashes)
 
 
 def dim_date_wide(crashes: DataFrame) -> DataFrame:
     """Distinct (year, month, weekday name, weekday/weekend) with the weekday number."""
-    return (surrogate_keys(crashes, ["year", "month", "dayweek", "day_of_week"], "date_id")
-            .withColumn("weekday_num", weekday_number("dayweek")))
+    return CRASH_FIRST_SEEN["date_wide"].build(crashes)
 
 
 def dim_time(fatalities: DataFrame) -> DataFrame:
@@ -44,27 +96,27 @@ def dim_time(fatalities: DataFrame) -> DataFrame:
 
 def dim_location(crashes: DataFrame) -> DataFrame:
     """Distinct (state, SA4 region) of crashes; a NULL region is its own member."""
-    return surrogate_keys(crashes, ["state", "sa4_name"], "location_id")
+    return CRASH_FIRST_SEEN["location"].build(crashes)
 
 
 def dim_location_wide(crashes: DataFrame) -> DataFrame:
     """Distinct (state, SA4 region, remoteness class) of crashes."""
-    return surrogate_keys(crashes, ["state", "sa4_name", "remoteness_area"], "location_id")
+    return CRASH_FIRST_SEEN["location_wide"].build(crashes)
 
 
 def dim_vehicle(crashes: DataFrame) -> DataFrame:
     """Distinct (bus, heavy rigid truck, articulated truck) involvement flags, as text."""
-    return surrogate_keys(crashes, ["bus", "heavy_rigid", "articulated"], "vehicle_id")
+    return CRASH_FIRST_SEEN["vehicle"].build(crashes)
 
 
 def dim_event(crashes: DataFrame) -> DataFrame:
     """Distinct (Christmas period, Easter period) flag pairs."""
-    return surrogate_keys(crashes, ["christmas", "easter"], "event_id")
+    return CRASH_FIRST_SEEN["event"].build(crashes)
 
 
 def dim_event_wide(crashes: DataFrame) -> DataFrame:
     """The event dimension with a festival flag: 'Yes' when either period applies."""
-    return dim_event(crashes).withColumn("festival", festival_flag("christmas", "easter"))
+    return CRASH_FIRST_SEEN["event_wide"].build(crashes)
 
 
 def dim_people(fatalities: DataFrame) -> DataFrame:
@@ -114,12 +166,9 @@ def dim_lga_wide(dwellings: DataFrame, population: DataFrame,
 
 def dim_speed(crashes: DataFrame) -> DataFrame:
     """Distinct speed-limit cells of crashes, kept as text; NULL is one member."""
-    return (surrogate_keys(crashes, ["speed_limit"], "speed_id")
-            .withColumnRenamed("speed_limit", "speed_zone"))
+    return CRASH_FIRST_SEEN["speed"].build(crashes)
 
 
 def dim_road(crashes: DataFrame) -> DataFrame:
     """Distinct (speed zone, road type) of crashes, keyed 'Road1', 'Road2', ..."""
-    keyed = surrogate_keys(crashes, ["speed_limit", "road_type"], "road_no")
-    return keyed.select(prefixed_key("Road", "road_no").alias("road_id"),
-                        F.col("speed_limit").alias("speed_zone"), "road_type")
+    return CRASH_FIRST_SEEN["road"].build(crashes)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import parse_time, prefixed_key
 from starloom.operators.filters import drop_sentinel_rows
 from starloom.operators.joins import resolve_keys
-from starloom.operators.keys import ROWS_PER_TASK, number_rows
+from starloom.operators.keys import ROWS_PER_TASK, first_seen_many, number_rows
 from starloom.operators.materialize import SmallTable
 from starloom.plans import dimensions as D
 from starloom.sources.raw import Extracts
@@ -49,6 +49,7 @@ class Dimension:
     fact_cols: tuple[str, ...]  # natural-key columns on the death rows
     dim_cols: tuple[str, ...]  # the same values in the dimension
     build: Callable[[Extracts], DataFrame]
+    crash_tuples: str | None = None  # name in CRASH_FIRST_SEEN when built from crash tuples
 
 
 def _dims(*specs: Dimension) -> dict[str, Dimension]:
@@ -59,43 +60,43 @@ _TIME = Dimension("time", "time_id", (_PARSED_TIME,), ("time",),
                   lambda x: D.dim_time(x.fatalities))
 _VEHICLE = Dimension("vehicle", "vehicle_id", ("bus", "heavy_rigid", "articulated"),
                      ("bus", "heavy_rigid", "articulated"),
-                     lambda x: D.dim_vehicle(x.crashes))
+                     lambda x: D.dim_vehicle(x.crashes), "vehicle")
 
 NARROW = _dims(
     Dimension("date", "date_id", ("year", "month", "dayweek"), ("year", "month", "dayweek"),
-              lambda x: D.dim_date(x.crashes)),
+              lambda x: D.dim_date(x.crashes), "date"),
     Dimension("location", "location_id", ("state", "sa4_name"), ("state", "sa4_name"),
-              lambda x: D.dim_location(x.crashes)),
+              lambda x: D.dim_location(x.crashes), "location"),
     _TIME,
     _VEHICLE,
     Dimension("event", "event_id", ("christmas", "easter"), ("christmas", "easter"),
-              lambda x: D.dim_event(x.crashes)),
+              lambda x: D.dim_event(x.crashes), "event"),
     Dimension("people", "people_id", ("age_group", "gender"), ("age_group", "gender"),
               lambda x: D.dim_people(x.fatalities)),
     Dimension("lga", "lga_id", ("lga_name",), ("lga_name",),
               lambda x: D.dim_lga(x.dwellings)),
     Dimension("speed", "speed_id", ("speed_limit",), ("speed_zone",),
-              lambda x: D.dim_speed(x.crashes)),
+              lambda x: D.dim_speed(x.crashes), "speed"),
 )
 
 WIDE = _dims(
     Dimension("date", "date_id", ("year", "month", "dayweek", "day_of_week"),
               ("year", "month", "dayweek", "day_of_week"),
-              lambda x: D.dim_date_wide(x.crashes)),
+              lambda x: D.dim_date_wide(x.crashes), "date_wide"),
     Dimension("location", "location_id", ("state", "sa4_name", "remoteness_area"),
               ("state", "sa4_name", "remoteness_area"),
-              lambda x: D.dim_location_wide(x.crashes)),
+              lambda x: D.dim_location_wide(x.crashes), "location_wide"),
     _TIME,
     _VEHICLE,
     Dimension("event", "event_id", ("christmas", "easter"), ("christmas", "easter"),
-              lambda x: D.dim_event_wide(x.crashes)),
+              lambda x: D.dim_event_wide(x.crashes), "event_wide"),
     Dimension("people", "people_id", ("age_group", "gender", "age", "road_user"),
               ("age_group", "gender", "age", "road_user"),
               lambda x: D.dim_people_wide(x.fatalities)),
     Dimension("lga", "lga_id", ("lga_name",), ("lga_name",),
               lambda x: D.dim_lga_wide(x.dwellings, x.population)),
     Dimension("road", "road_id", ("speed_limit", "road_type"), ("speed_zone", "road_type"),
-              lambda x: D.dim_road(x.crashes)),
+              lambda x: D.dim_road(x.crashes), "road"),
 )
 
 STARS = {"narrow": NARROW, "wide": WIDE}
@@ -116,7 +117,7 @@ DIMENSION_TABLES = {
 
 # Materialised dimensions shared by stars over the same unchanged extracts.
 _SHARED: dict[tuple, dict[str, SmallTable]] = {}
-_SHARED_FACTS: dict[tuple, dict[str, DataFrame]] = {}
+_SHARED_FACTS: dict[tuple, dict[str, object]] = {}
 
 
 def _signature(spark: SparkSession, source_dir: str) -> tuple:
@@ -150,7 +151,7 @@ class Star:
         self._given = dict(tables or {})
         self.tables_stored = tables_stored
         self._small: dict[str, SmallTable] = {}
-        self._facts: dict[str, DataFrame] = {}
+        self._facts: dict[str, object] = {}
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, kind: str = "wide",
@@ -181,10 +182,25 @@ class Star:
     # -- dimensions -----------------------------------------------------------------
 
     def build_dimension(self, name: str) -> DataFrame:
-        """The dimension's plan from the raw extracts (not materialised)."""
+        """The dimension's plan from the raw extracts (not materialised).
+
+        Dimensions of distinct crash tuples come from one shared pass over the crash
+        extract that collects the first positions of every such dimension at once.
+        """
         if name == "crash":
             return D.dim_crash(self.extracts.crashes)
-        return self.spec[name].build(self.extracts)
+        spec = self.spec[name]
+        if spec.crash_tuples is not None:
+            return D.CRASH_FIRST_SEEN[spec.crash_tuples].from_firsts(
+                self._crash_firsts()[spec.crash_tuples])
+        return spec.build(self.extracts)
+
+    def _crash_firsts(self) -> dict[str, DataFrame]:
+        if "crash_firsts" not in self._facts:
+            groupings = {s.crash_tuples: D.CRASH_FIRST_SEEN[s.crash_tuples].cols
+                         for s in self.spec.values() if s.crash_tuples is not None}
+            self._facts["crash_firsts"] = first_seen_many(self.extracts.crashes, groupings)
+        return self._facts["crash_firsts"]
 
     def _table(self, name: str) -> SmallTable:
         if name not in self._small:
