@@ -50,6 +50,11 @@ class Dimension:
     dim_cols: tuple[str, ...]  # the same values in the dimension
     build: Callable[[Extracts], DataFrame]
     crash_tuples: str | None = None  # name in CRASH_FIRST_SEEN when built from crash tuples
+    table: str = ""            # identity of the built table, shared by both stars
+
+    @property
+    def table_id(self) -> str:
+        return self.table or self.name
 
 
 def _dims(*specs: Dimension) -> dict[str, Dimension]:
@@ -82,19 +87,19 @@ NARROW = _dims(
 WIDE = _dims(
     Dimension("date", "date_id", ("year", "month", "dayweek", "day_of_week"),
               ("year", "month", "dayweek", "day_of_week"),
-              lambda x: D.dim_date_wide(x.crashes), "date_wide"),
+              lambda x: D.dim_date_wide(x.crashes), "date_wide", "date_wide"),
     Dimension("location", "location_id", ("state", "sa4_name", "remoteness_area"),
               ("state", "sa4_name", "remoteness_area"),
-              lambda x: D.dim_location_wide(x.crashes), "location_wide"),
+              lambda x: D.dim_location_wide(x.crashes), "location_wide", "location_wide"),
     _TIME,
     _VEHICLE,
     Dimension("event", "event_id", ("christmas", "easter"), ("christmas", "easter"),
-              lambda x: D.dim_event_wide(x.crashes), "event_wide"),
+              lambda x: D.dim_event_wide(x.crashes), "event_wide", "event_wide"),
     Dimension("people", "people_id", ("age_group", "gender", "age", "road_user"),
               ("age_group", "gender", "age", "road_user"),
-              lambda x: D.dim_people_wide(x.fatalities)),
+              lambda x: D.dim_people_wide(x.fatalities), None, "people_wide"),
     Dimension("lga", "lga_id", ("lga_name",), ("lga_name",),
-              lambda x: D.dim_lga_wide(x.dwellings, x.population)),
+              lambda x: D.dim_lga_wide(x.dwellings, x.population), None, "lga_wide"),
     Dimension("road", "road_id", ("speed_limit", "road_type"), ("speed_zone", "road_type"),
               lambda x: D.dim_road(x.crashes), "road"),
 )
@@ -150,7 +155,8 @@ class Star:
         self.rows_per_task = rows_per_task
         self._given = dict(tables or {})
         self.tables_stored = tables_stored
-        self._small: dict[str, SmallTable] = {}
+        self._small: dict[str, SmallTable] = {}   # built dimensions, by table identity
+        self._own: dict[str, SmallTable] = {}     # dimensions given to this star
         self._facts: dict[str, object] = {}
 
     @classmethod
@@ -165,7 +171,7 @@ class Star:
         star = cls(Extracts(spark, source_dir), kind, **kwargs)
         if kwargs:
             return star
-        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), kind,
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"),
                _signature(spark, source_dir))
         star._small = _SHARED.setdefault(key, {})
         star._facts = _SHARED_FACTS.setdefault(key, {})
@@ -176,7 +182,9 @@ class Star:
         the other dimensions already materialised are shared."""
         other = Star(self.extracts, self.kind, self.sentinels, tables=tables,
                      rows_per_task=self.rows_per_task)
-        other._small.update({k: v for k, v in self._small.items() if k not in tables})
+        other._small = self._small
+        other._own = {k: v for k, v in self._own.items() if k not in tables}
+        other._facts = self._facts
         return other
 
     # -- dimensions -----------------------------------------------------------------
@@ -196,20 +204,23 @@ class Star:
         return spec.build(self.extracts)
 
     def _crash_firsts(self) -> dict[str, DataFrame]:
-        if "crash_firsts" not in self._facts:
-            groupings = {s.crash_tuples: D.CRASH_FIRST_SEEN[s.crash_tuples].cols
-                         for s in self.spec.values() if s.crash_tuples is not None}
-            self._facts["crash_firsts"] = first_seen_many(self.extracts.crashes, groupings)
-        return self._facts["crash_firsts"]
+        firsts = self._facts.setdefault("crash_firsts", {})
+        missing = {s.crash_tuples: D.CRASH_FIRST_SEEN[s.crash_tuples].cols
+                   for s in self.spec.values()
+                   if s.crash_tuples is not None and s.crash_tuples not in firsts}
+        if missing:
+            firsts.update(first_seen_many(self.extracts.crashes, missing))
+        return firsts
 
     def _table(self, name: str) -> SmallTable:
-        if name not in self._small:
-            df = self._given.get(name)
-            if df is not None:
-                self._small[name] = SmallTable(df, stored=self.tables_stored)
-            else:
-                self._small[name] = SmallTable(self.build_dimension(name))
-        return self._small[name]
+        if name in self._given:
+            if name not in self._own:
+                self._own[name] = SmallTable(self._given[name], stored=self.tables_stored)
+            return self._own[name]
+        table_id = "crash" if name == "crash" else self.spec[name].table_id
+        if table_id not in self._small:
+            self._small[table_id] = SmallTable(self.build_dimension(name))
+        return self._small[table_id]
 
     def dimension(self, name: str) -> DataFrame:
         """The materialised dimension table."""
@@ -251,12 +262,14 @@ class Star:
 
     def fact(self) -> DataFrame:
         """The fact table: 'Fact<n>' numbered by (src_pos, lga_id), crash number, keys."""
-        if "fact" in self._facts:
-            return self._facts["fact"]
+        cache_key = f"fact_{self.kind}"
+        if not self._own and cache_key in self._facts:
+            return self._facts[cache_key]
         keys = FACT_KEYS[self.kind]
         rows = self.fact_rows().select("src_pos", "crash_id", *keys)
         numbered = number_rows(rows, ["src_pos", "lga_id"], "fact_no", self.rows_per_task)
         fact = numbered.select(prefixed_key("Fact", "fact_no").alias("fact_id"), "crash_id", *keys)
-        self._facts["fact"] = fact
+        if not self._own:
+            self._facts[cache_key] = fact
         return fact
 
