@@ -63,7 +63,8 @@ def arrival_lag_by_year(spark: SparkSession, source_dir: str, late_days: int = 1
     month ended, and the longest delay in days."""
     fatalities = Extracts(spark, source_dir).fatalities
     month_end = F.last_day(F.make_date("year", "month", F.lit(1)))
-    arrived = F.to_date(F.col("loaded_at"))
+    # UTC calendar date of the arrival instant, whatever the session time zone.
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
     lag = F.datediff(arrived, month_end)
     return (fatalities.select("year", lag.alias("lag_days")).groupBy("year").agg(
         F.count(F.lit(1)).alias("death_rows"),
