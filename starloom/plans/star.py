@@ -243,9 +243,9 @@ class Star:
                   source: DataFrame | None = None) -> DataFrame:
         """Death rows with the keys of ``dims`` (default: all) and carried attributes.
 
-        ``carry`` names dimension attributes to bring along;
-        for ``required`` dimensions rows without a key are dropped, as an inner join on
-        the key would. The area join is always made, since it sets the row count.
+        ``carry`` names dimension attributes to bring along; for ``required``
+        dimensions rows without a key are dropped, as an inner join on the key would.
+        The area join is always made, since it sets the row count.
         """
         carry = dict(carry or {})
         required = set(required)
@@ -263,13 +263,13 @@ class Star:
     def fact(self) -> DataFrame:
         """The fact table: 'Fact<n>' numbered by (src_pos, lga_id), crash number, keys."""
         cache_key = f"fact_{self.kind}"
-        if not self._own and cache_key in self._facts:
+        if not self._given and cache_key in self._facts:
             return self._facts[cache_key]
         keys = FACT_KEYS[self.kind]
         rows = self.fact_rows().select("src_pos", "crash_id", *keys)
         numbered = number_rows(rows, ["src_pos", "lga_id"], "fact_no", self.rows_per_task)
         fact = numbered.select(prefixed_key("Fact", "fact_no").alias("fact_id"), "crash_id", *keys)
-        if not self._own:
+        if not self._given:
             self._facts[cache_key] = fact
         return fact
 

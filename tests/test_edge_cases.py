@@ -131,3 +131,12 @@ def test_fact_plan_stays_in_the_jvm(spark, small_dir):
     rows = Star.from_sources(spark, small_dir, "narrow").fact_rows(["location"])
     assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.filter(F.col("location_id").isNull()).count() == 0
+
+
+def test_star_with_given_dimensions_builds_its_own_fact(spark, scratch):
+    folder = write_extracts(spark, scratch, [dict(crash_id=1)], [dict(crash_id=1), dict(crash_id=1)])
+    shared = Star.from_sources(spark, folder, "narrow")
+    assert shared.fact().count() == 2
+    people = shared.dimension("people").limit(0)
+    other = shared.with_dimensions({"people": people})
+    assert other.fact().filter(F.col("people_id").isNotNull()).count() == 0
