@@ -89,3 +89,40 @@ def test_rollup_total_exists_for_empty_input(spark, tmp_path):
     folder = write_extracts(spark, str(tmp_path), [dict(crash_id=1)], [])
     rows = trends.deaths_rollup_state_year(spark, folder).collect()
     assert [(r["grouping_level"], r["deaths"]) for r in rows] == [(2, 0)]
+
+
+def _arrive(spark, source, name, folder, parts, upto):
+    df = Extracts(spark, source)._read(name)
+    lo, hi = df.agg(F.min("src_pos"), F.max("src_pos")).first()
+    width = (hi - lo + 1) / parts
+    for i in range(upto):
+        target = f"{folder}/arrivals-{name}/{i:03d}"
+        if os.path.exists(target):
+            continue
+        part = df.filter((F.col("src_pos") >= lo + i * width) & (F.col("src_pos") < lo + (i + 1) * width))
+        part.coalesce(1).write.parquet(f"{folder}/staging-{name}-{i}")
+        spark.read.parquet(f"{folder}/staging-{name}-{i}").coalesce(1).write.parquet(target)
+    return f"{folder}/arrivals-{name}/*"
+
+
+def test_streams_resume_when_more_files_arrive(spark, source, tmp_path):
+    folder = str(tmp_path)
+    path = _arrive(spark, source, "fatalities", folder, 3, 2)
+    crash_path = _arrive(spark, source, "crashes", folder, 3, 2)
+    first = fact_load.load_facts(spark, source, path, f"{folder}/fact").count()
+    dedupe.dedupe_records(spark, path, f"{folder}/dedupe")
+    upserts.upsert_reports(spark, crash_path, f"{folder}/up")
+    _arrive(spark, source, "fatalities", folder, 3, 3)
+    _arrive(spark, source, "crashes", folder, 3, 3)
+    fact = fact_load.load_facts(spark, source, path, f"{folder}/fact")
+    expected = star_tables.fact_fatalities(spark, source)
+    assert first < fact.count()
+    assert normalise(fact.collect()) == normalise(expected.collect())
+    fat = Extracts(spark, source).fatalities
+    cols = [c for c in fat.columns if c != "src_pos"]
+    firsts = fat.groupBy(*cols).agg(F.min("src_pos").alias("src_pos")).select("src_pos", *cols)
+    passed = dedupe.dedupe_records(spark, path, f"{folder}/dedupe")
+    assert normalise(passed.collect()) == normalise(firsts.collect())
+    current = upserts.upsert_reports(spark, crash_path, f"{folder}/up").select(*upserts.UPSERT_COLUMNS)
+    whole = revisions.current_crashes(Extracts(spark, source).crashes).select(*upserts.UPSERT_COLUMNS)
+    assert normalise(current.collect()) == normalise(whole.collect())
