@@ -26,14 +26,13 @@ def count_entities(df: DataFrame, keys: Sequence[str], entity: str, measure: str
                    entities: DataFrame | None = None) -> DataFrame:
     """Distinct ``entity`` values per group of ``keys``, observed combinations only.
 
-    With ``entities`` given, only entity values present in it are counted. The
-    (group, entity) pairs are deduplicated before that semi join, so the large side
-    shrinks before it is shuffled on the entity.
+    With ``entities`` given (a table of known values, repeats allowed), only entity
+    values present in it are counted. The (group, entity) pairs are deduplicated
+    before that semi join, so the large side shrinks before it is shuffled.
     """
     pairs = df.select(*keys, entity).filter(F.col(entity).isNotNull()).distinct()
     if entities is not None:
-        known = entities.select(entity).distinct()
-        pairs = pairs.join(known, entity, "left_semi")
+        pairs = pairs.join(entities.select(entity), entity, "left_semi")
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(measure))
 
 

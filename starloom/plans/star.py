@@ -226,6 +226,15 @@ class Star:
         """The materialised dimension table."""
         return self._table(name).df
 
+    def crash_numbers(self) -> DataFrame:
+        """Distinct crash numbers of the crash extract, materialised once and hinted
+        for broadcast only when their count is within the bound."""
+        if "crash_numbers" not in self._facts:
+            numbers = self.extracts.crashes.select("crash_id").filter(
+                F.col("crash_id").isNotNull()).distinct()
+            self._facts["crash_numbers"] = SmallTable(numbers)
+        return self._facts["crash_numbers"].for_join()
+
     # -- facts ----------------------------------------------------------------------
 
     def deaths(self, source: DataFrame | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ HOTSPOT_MIN_CRASHES = 70
 
 
 def _crash_numbers(star: Star) -> DataFrame:
-    return star.extracts.crashes.select("crash_id")
+    return star.crash_numbers()
 
 
 def _crashes(star: Star, rows: DataFrame, keys: list[str]) -> DataFrame:
