@@ -30,9 +30,11 @@ class FirstSeen:
     key: str
     finish: Callable[[DataFrame], DataFrame] = lambda df: df
 
-    def from_firsts(self, firsts: DataFrame) -> DataFrame:
-        """Build from distinct tuples that carry their first position in ``__first``."""
-        keyed = number_rows(firsts, ["__first"], self.key).select(self.key, *self.cols)
+    def from_firsts(self, firsts: DataFrame, staged: bool = False) -> DataFrame:
+        """Build from distinct tuples that carry their first position in ``__first``;
+        ``staged`` tells that they are already materialised."""
+        keyed = (number_rows(firsts, ["__first"], self.key, materialize_input=not staged)
+                 .select(self.key, *self.cols))
         return self.finish(keyed)
 
     def build(self, rows: DataFrame) -> DataFrame:

@@ -200,7 +200,7 @@ class Star:
         spec = self.spec[name]
         if spec.crash_tuples is not None:
             return D.CRASH_FIRST_SEEN[spec.crash_tuples].from_firsts(
-                self._crash_firsts()[spec.crash_tuples])
+                self._crash_firsts()[spec.crash_tuples], staged=True)
         return spec.build(self.extracts)
 
     def _crash_firsts(self) -> dict[str, DataFrame]:
