@@ -25,64 +25,79 @@ def _x(spark: SparkSession, source_dir: str) -> Extracts:
     return Extracts(spark, source_dir)
 
 
-def date_dimension(spark, source_dir):
+def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension of the narrow star."""
     return D.dim_date(_x(spark, source_dir).crashes)
 
 
-def date_dimension_wide(spark, source_dir):
+def date_dimension_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension of the wide star, with weekday/weekend and weekday number."""
     return D.dim_date_wide(_x(spark, source_dir).crashes)
 
 
-def time_dimension(spark, source_dir):
+def time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time dimension: valid times of day with hour and day part."""
     return D.dim_time(_x(spark, source_dir).fatalities)
 
 
-def location_dimension(spark, source_dir):
+def location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension of the narrow star."""
     return D.dim_location(_x(spark, source_dir).crashes)
 
 
-def location_dimension_wide(spark, source_dir):
+def location_dimension_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension of the wide star, with remoteness class."""
     return D.dim_location_wide(_x(spark, source_dir).crashes)
 
 
-def vehicle_dimension(spark, source_dir):
+def vehicle_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle involvement dimension."""
     return D.dim_vehicle(_x(spark, source_dir).crashes)
 
 
-def event_dimension(spark, source_dir):
+def event_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holiday-period dimension of the narrow star."""
     return D.dim_event(_x(spark, source_dir).crashes)
 
 
-def event_dimension_wide(spark, source_dir):
+def event_dimension_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holiday-period dimension of the wide star, with the festival flag."""
     return D.dim_event_wide(_x(spark, source_dir).crashes)
 
 
-def people_dimension(spark, source_dir):
+def people_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People dimension of the narrow star."""
     return D.dim_people(_x(spark, source_dir).fatalities)
 
 
-def people_dimension_wide(spark, source_dir):
+def people_dimension_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People dimension of the wide star, with age and road user."""
     return D.dim_people_wide(_x(spark, source_dir).fatalities)
 
 
-def crash_dimension(spark, source_dir):
+def crash_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crash dimension: distinct crash number, type and death count."""
     return D.dim_crash(_x(spark, source_dir).crashes)
 
 
-def lga_dimension(spark, source_dir):
+def lga_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area dimension: data rows of the dwelling report in file order."""
     return D.dim_lga(_x(spark, source_dir).dwellings)
 
 
-def lga_dimension_wide(spark, source_dir):
+def lga_dimension_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area dimension with area code and 2023 population."""
     x = _x(spark, source_dir)
     return D.dim_lga_wide(x.dwellings, x.population)
 
 
-def speed_dimension(spark, source_dir):
+def speed_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Speed-zone dimension of the narrow star."""
     return D.dim_speed(_x(spark, source_dir).crashes)
 
 
-def road_dimension(spark, source_dir):
+def road_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Road dimension of the wide star: speed zone and road type."""
     return D.dim_road(_x(spark, source_dir).crashes)
 
 
