@@ -14,6 +14,7 @@ from starloom.functions.columns import month_number, weekday_number
 from starloom.operators.filters import first_broken_rule
 from starloom.operators.joins import lookup_value, resolve_keys
 from starloom.operators.keys import align_by_position
+from starloom.operators.materialize import SmallTable
 from starloom.plans import dimensions as D
 from starloom.plans.star import DIMENSION_TABLES, SENTINEL_RULE, Star
 from starloom.plans.star_sql import over_star, over_star_with
@@ -126,7 +127,8 @@ def daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _x(spark, source_dir)
     days = align_by_position(x.crash_days, x.death_days, ["number_fatalities"])
     days = days.withColumn("month_no", month_number("month"))
-    keyed = resolve_keys(days, F.broadcast(D.dim_date(x.crashes)),
+    dates = SmallTable(D.dim_date(x.crashes)).for_join()   # broadcast only if counted small
+    keyed = resolve_keys(days, dates,
                          ["year", "month_no", "dayweek"], "date_id",
                          dim_on=["year", "month", "dayweek"])
     return keyed.select("date", "number_crashes", "number_fatalities",
