@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import month_number, parse_time
+from starloom.operators.materialize import SmallTable
 from starloom.plans.dimensions import area_rows
 from starloom.sources.raw import FATALITY_COLUMNS, Extracts
 
 
 def orphan_fatality_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deaths whose crash number has no row in the crash extract."""
+    """Deaths whose crash number has no row in the crash extract.
+
+    The orphan numbers are found on distinct values first (partial aggregation on
+    both sides), so a crash number with very many rows is one value in that join; the
+    death rows are then kept by a semi join with the orphan numbers, broadcast when
+    their count allows.
+    """
     x = Extracts(spark, source_dir)
+    orphans = (x.fatalities.select("crash_id").distinct()
+               .join(x.crashes.select("crash_id").distinct(), "crash_id", "left_anti"))
     return (x.fatalities.select("src_pos", "crash_id", "year", "state")
-            .join(x.crashes.select("crash_id"), "crash_id", "left_anti")
+            .join(SmallTable(orphans).for_join(), "crash_id", "left_semi")
             .select("src_pos", "crash_id", "year", "state"))
 
 
