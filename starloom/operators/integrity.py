@@ -30,11 +30,22 @@ def foreign_key_violations(fact: DataFrame, fact_key: str,
     ``references`` lists (fact column, dimension, dimension key column). Columns:
     ``fact_key``, key_name, key_value (text).
     """
+    from starloom.operators.materialize import SmallTable
+    # Missing key values are found among distinct values, so a value held by very
+    # many fact rows is a single row of that join. All keys' missing values form one
+    # small table, materialised and counted once; the fact rows holding them are then
+    # kept by semi joins, broadcast when that table is small.
+    missing = reduce(DataFrame.unionByName, [
+        fact.select(F.col(column).alias("__value")).filter(F.col("__value").isNotNull())
+        .distinct()
+        .join(dim.select(F.col(dim_key).alias("__value")).distinct(), "__value", "left_anti")
+        .select(F.lit(column).alias("__key"), F.col("__value").cast("string").alias("__value"))
+        for column, dim, dim_key in references])
+    missing = SmallTable(missing)
     parts = []
-    for column, dim, dim_key in references:
-        keys = dim.select(F.col(dim_key).alias(column)).distinct()
-        parts.append(fact.select(fact_key, column).filter(F.col(column).isNotNull())
-                     .join(keys, column, "left_anti")
-                     .select(fact_key, F.lit(column).alias("key_name"),
-                             F.col(column).cast("string").alias("key_value")))
+    for column, _, _ in references:
+        values = missing.for_join().filter(F.col("__key") == column)
+        parts.append(fact.select(fact_key, F.col(column).cast("string").alias("key_value"))
+                     .join(values, F.col("key_value") == F.col("__value"), "left_semi")
+                     .select(fact_key, F.lit(column).alias("key_name"), "key_value"))
     return reduce(DataFrame.unionByName, parts)
