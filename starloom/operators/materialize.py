@@ -1,4 +1,4 @@
-"""Materialising small intermediate tables and broadcasting them behind a size check."""
+"""Materialising intermediate tables, and broadcasting small ones behind a size check."""
 
 from __future__ import annotations
 
@@ -21,15 +21,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark the table for broadcast only when its counted size is within ``max_rows``.
-
-    Beyond the bound the table is joined with a shuffle; adaptive execution may still
-    pick a broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 class SmallTable:
     """A materialised table together with its row count.
 

@@ -60,11 +60,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, inside the shared folder."""
-    return f"{shared_dir(spark)}/starloom/{job}/{uuid.uuid4().hex}"
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable by Python workers of this session.
 

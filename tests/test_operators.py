@@ -96,3 +96,20 @@ def test_align_by_position(spark):
     right = spark.createDataFrame([(5, 1), (6, 2)], "src_pos long, n int")
     got = sorted((r["v"], r["n"]) for r in align_by_position(left, right, ["n"]).collect())
     assert got == [("a", 1), ("b", 2), ("c", None)]
+
+
+def test_digit_filter_and_star_join(spark):
+    from starloom.operators.filters import keep_digit_strings
+    from starloom.operators.joins import star_join
+    zones = spark.createDataFrame([(1, "60"), (2, "-9"), (3, None), (4, "<40")], "k long, z string")
+    assert [r["k"] for r in keep_digit_strings(zones, "z").collect()] == [1]
+    dim = spark.createDataFrame([(1, "x")], "k long, label string")
+    assert [(r["k"], r["label"]) for r in star_join(zones, dim, "k").collect()] == [(1, "x")]
+
+
+def test_write_csv_tables(spark, tmp_path):
+    from starloom.sources.csv_tables import read_csv_table, write_csv_tables
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    write_csv_tables({"one": df, "two": df}, str(tmp_path))
+    for name in ("one", "two"):
+        assert read_csv_table(spark, str(tmp_path / name), df.schema).collect() == df.collect()
