@@ -136,3 +136,28 @@ def test_custom_report_agrees_with_fixed_reports(spark, source):
     fixed = {r["state"]: r["num_crashes"] for r in reports.deaths_by_state_in(star).collect()}
     assert {k: v[0] for k, v in by_state.items()} == fixed
     assert all(c <= d for d, c in by_state.values())
+
+
+def test_imputation_equals_brute_force(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    got = {r["crash_id"]: (r["imputed_zone"], r["basis"])
+           for r in models.speed_zone_imputation(spark, small).collect()}
+    latest = latest_reports(Extracts(spark, small).crashes).toPandas()
+    unknown = latest["speed_limit"].isna() | (latest["speed_limit"] == "-9")
+    known, todo = latest[~unknown], latest[unknown]
+
+    def mode(rows):
+        counts = rows["speed_limit"].value_counts()
+        best = min(counts.index, key=lambda z: (-counts[z], z))
+        return best, int(counts.sum())
+
+    for _, crash in todo.iterrows():
+        expected = None
+        for name, keys in models.IMPUTATION_LEVELS:
+            match = known
+            for k in keys:
+                match = match[match[k] == crash[k]] if crash[k] is not None else match.iloc[0:0]
+            if len(match) >= (models.MIN_SUPPORT if keys else 1):
+                expected = (mode(match)[0], name)
+                break
+        assert got[crash["crash_id"]] == expected
