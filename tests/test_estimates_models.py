@@ -161,3 +161,23 @@ def test_imputation_equals_brute_force(spark, data_root):
                 expected = (mode(match)[0], name)
                 break
         assert got[crash["crash_id"]] == expected
+
+
+def test_area_profiles_equal_brute_force(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    x = Extracts(spark, small)
+    got = {r["lga_name"]: r for r in models.area_profiles(x.fatalities, x.dwellings, 3).collect()}
+    from starloom.plans.dimensions import area_rows
+    names = {r["lga_name"] for r in area_rows(x.dwellings).collect()}
+    deaths = death_rows(x.fatalities).toPandas()
+    deaths = deaths[deaths["lga_name"].isin(names)]
+    expected = {}
+    for name, rows in deaths.groupby("lga_name"):
+        if len(rows) >= 3:
+            expected[name] = (len(rows), (rows["road_user"] == "Driver").mean(),
+                              (rows["road_user"] == "Pedestrian").mean())
+    assert set(got) == set(expected)
+    for name, (n, drivers, walkers) in expected.items():
+        assert got[name]["deaths"] == n
+        assert got[name]["user_0"] == pytest.approx(drivers)
+        assert got[name]["user_2"] == pytest.approx(walkers)
