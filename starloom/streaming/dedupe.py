@@ -5,42 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import null_safe_join
 from starloom.sources.files import stream_glob
 from starloom.sources.raw import FATALITY_COLUMNS
-from starloom.streaming.common import (all_batches, earlier_batches, job_folder, read_arrivals,
-                                       run_to_end, write_batch)
+from starloom.streaming.common import (all_batches, job_folder, read_arrivals, run_to_end,
+                                       write_batch)
 
 RECORD_COLUMNS = [c for c, _ in FATALITY_COLUMNS if c != "src_pos"]
 
 
-def pass_new_records(batch: DataFrame, passed: DataFrame | None) -> DataFrame:
-    """Records of a batch not equal to any passed one; of equal records in the batch,
-    the one with the smallest ``src_pos``. Equality is NULL-safe on every column."""
-    firsts = batch.groupBy(*RECORD_COLUMNS).agg(F.min("src_pos").alias("src_pos"))
-    if passed is not None:
-        firsts = null_safe_join(firsts, passed.select(*RECORD_COLUMNS), RECORD_COLUMNS,
-                                RECORD_COLUMNS, "left_anti")
-    return firsts.select("src_pos", *RECORD_COLUMNS)
+def first_records(arrivals: DataFrame) -> DataFrame:
+    """Streaming aggregate per record (every column but ``src_pos``, NULL equal to
+    NULL): its smallest position and the first and last arriving file holding it.
+
+    The state store keeps one entry per distinct record, so nothing is re-read. With
+    one file per micro-batch, a record updated in a batch is new exactly when its
+    first and last files are the same file.
+    """
+    return (arrivals.withColumn("__file", F.col("_metadata.file_path"))
+            .groupBy(*RECORD_COLUMNS)
+            .agg(F.min("src_pos").alias("src_pos"), F.min("__file").alias("__first_file"),
+                 F.max("__file").alias("__last_file")))
 
 
 def dedupe_records(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Stream the fatality files at ``path`` and write passed records to ``out/passed``."""
+    """Stream the fatality files at ``path`` and write passed records to ``out/passed``.
+
+    Files are taken one per micro-batch in arrival order; of equal records the one
+    with the smallest ``src_pos`` passes, once.
+    """
     passed_path = f"{out}/passed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = pass_new_records(batch, earlier_batches(spark, passed_path, batch_id))
+        new = (batch.filter(F.col("__first_file") == F.col("__last_file"))
+               .select("src_pos", *RECORD_COLUMNS))
         write_batch(new, passed_path, batch_id)
 
-    run_to_end(read_arrivals(spark, "fatalities", path), handle, f"{out}/_checkpoint")
+    arrivals = read_arrivals(spark, "fatalities", path, files_per_batch=1)
+    run_to_end(first_records(arrivals), handle, f"{out}/_checkpoint", output_mode="update")
     return all_batches(spark, passed_path).select("src_pos", *RECORD_COLUMNS)
 
 
 def stream_dedupe_fatalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """First of each group of equal death records, from the fatality file stream."""
     path = stream_glob(source_dir, "fatalities")
-    return dedupe_records(spark, path, job_folder(spark, "dedupe_fatalities", path))
-
+    return dedupe_records(spark, path, job_folder(spark, "first_records", path))
 
 FIRST_RECORDS_SQL = f"""
 SELECT min(src_pos) AS src_pos, {', '.join(RECORD_COLUMNS)}
