@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import hour_of_day, parse_time
+from starloom.functions.columns import hour_of_day, parse_time, time_group
 from starloom.operators.filters import trim_footer
 from starloom.plans.star import death_rows
 from starloom.sources.raw import POPULATION_FOOTER_ROWS, Extracts
@@ -241,3 +241,35 @@ DEATHS_BY_WEEKDAY_HOUR_SQL = _DEATHS + f"""
 SELECT dayweek, TRY_CAST(regexp_extract(time, '^([0-9]+):', 1) AS INTEGER) AS hour, count(*) AS deaths
 FROM deaths WHERE {_TIME_VALID}
 GROUP BY ALL"""
+
+
+def crash_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crashes by weekday and part of the day, from the current report of each crash.
+
+    The part of the day comes from the report's time cell ('Unknown' when the cell is
+    not a valid time); each crash number counts once.
+    """
+    from starloom.plans.revisions import latest_reports
+    latest = latest_reports(Extracts(spark, source_dir).crashes.select(
+        "crash_id", "dayweek", "time", "loaded_at", "src_pos"))
+    hour = hour_of_day(parse_time("time"))
+    part = F.when(hour.isNull(), F.lit("Unknown")).otherwise(time_group(hour))
+    return (latest.groupBy("dayweek", part.alias("day_part"))
+            .agg(F.count(F.lit(1)).alias("crashes")))
+
+
+CRASH_WEEKDAY_PROFILE_SQL = f"""
+WITH latest AS (
+  SELECT crash_id, arg_max({{'v': dayweek}}, (loaded_at, src_pos)).v AS dayweek,
+         arg_max({{'v': time}}, (loaded_at, src_pos)).v AS time
+  FROM crashes GROUP BY crash_id),
+parts AS (
+  SELECT dayweek,
+         CASE WHEN NOT coalesce({_TIME_VALID.replace(chr(10), ' ')}, false) THEN 'Unknown'
+              WHEN TRY_CAST(regexp_extract(time, '^([0-9]+):', 1) AS INTEGER) <= 5 THEN 'Early Morning'
+              WHEN TRY_CAST(regexp_extract(time, '^([0-9]+):', 1) AS INTEGER) <= 11 THEN 'Morning'
+              WHEN TRY_CAST(regexp_extract(time, '^([0-9]+):', 1) AS INTEGER) <= 17 THEN 'Afternoon'
+              WHEN TRY_CAST(regexp_extract(time, '^([0-9]+):', 1) AS INTEGER) <= 20 THEN 'Evening'
+              ELSE 'Night' END AS day_part
+  FROM latest)
+SELECT dayweek, day_part, count(*) AS crashes FROM parts GROUP BY ALL"""

@@ -70,6 +70,7 @@ CASES = {
     "severity_distribution": (trends.severity_distribution, trends.SEVERITY_DISTRIBUTION_SQL),
     "median_age_by_road_user": (trends.median_age_by_road_user, trends.MEDIAN_AGE_BY_ROAD_USER_SQL),
     "holiday_deaths_by_year": (trends.holiday_deaths_by_year, trends.HOLIDAY_DEATHS_BY_YEAR_SQL),
+    "crash_weekday_profile": (trends.crash_weekday_profile, trends.CRASH_WEEKDAY_PROFILE_SQL),
     "orphan_fatality_rows": (audits.orphan_fatality_rows, audits.ORPHAN_FATALITY_ROWS_SQL),
     "duplicate_fatality_rows": (audits.duplicate_fatality_rows, audits.DUPLICATE_FATALITY_ROWS_SQL),
     "unmatched_lga_names": (audits.unmatched_lga_names, audits.UNMATCHED_LGA_NAMES_SQL),
