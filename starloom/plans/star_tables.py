@@ -150,20 +150,14 @@ def write_star(star: Star, out_dir: str) -> DataFrame:
     """Write the star's dimensions, then its fact, as Parquet tables under ``out_dir``.
 
     Each table is written whole with overwrite, so a rerun replaces it and never
-    appends. The fact is numbered against the dimensions as written and is returned
-    read back from its folder.
+    appends. The dimensions written are the materialised ones the fact is keyed
+    against; the fact is returned read back from its folder.
     """
     spark = star.extracts.spark
-    written = {}
     for name in DIMENSION_TABLES[star.kind]:
-        path = f"{out_dir}/dim_{name}"
-        star.dimension(name).write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    built = Star(star.extracts, star.kind, star.sentinels,
-                 tables={k: v for k, v in written.items() if k != "crash"},
-                 rows_per_task=star.rows_per_task, tables_stored=True)
+        star.dimension(name).write.mode("overwrite").parquet(f"{out_dir}/dim_{name}")
     fact_path = f"{out_dir}/fact"
-    built.fact().write.mode("overwrite").parquet(fact_path)
+    star.fact().write.mode("overwrite").parquet(fact_path)
     return spark.read.parquet(fact_path)
 
 
