@@ -3,7 +3,9 @@ are broadcast, and dense numbering of large inputs never uses a single partition
 
 import contextlib
 import io
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import number_rows
@@ -45,3 +47,28 @@ def test_report_scan_is_pruned_and_filtered(spark, small_dir):
 def test_worksheet_shuffles_pairs_not_groups(spark, small_dir):
     plan = _plan(worksheets.crashes_by_road_user(spark, small_dir))
     assert "hashpartitioning(road_user" in plan and "crash_id" in plan
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("kind", ["narrow", "wide"])
+def test_written_star_is_consistent(spark, data_root, data, kind):
+    """Every fact key of a written star resolves in the dimension written beside it,
+    and every dimension the star numbers has unique keys."""
+    from starloom.plans import star_tables
+    from starloom.plans.star import DIMENSION_TABLES
+
+    source_dir = os.path.join(data_root, data)
+    build = star_tables.build_narrow_star if kind == "narrow" else star_tables.build_wide_star
+    fact = build(spark, source_dir)
+    folder = star_tables.star_folder(spark, source_dir, kind)
+    # The crash table keeps every report and the fact carries each death's own crash
+    # number, so repeats and unreported crashes there are data findings that the key
+    # audits list; the other dimensions are numbered by the star itself.
+    for name in [n for n in DIMENSION_TABLES[kind] if n != "crash"]:
+        key = f"{name}_id"
+        dim = spark.read.parquet(f"{folder}/dim_{name}")
+        assert key in dim.columns and key in fact.columns
+        assert dim.groupBy(key).count().filter("count > 1").count() == 0
+        missing = (fact.select(key).where(F.col(key).isNotNull())
+                   .join(dim.select(key), key, "left_anti"))
+        assert missing.count() == 0, (kind, name)
