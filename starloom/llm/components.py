@@ -40,14 +40,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = stage(small.union(least).distinct(), "links")
 
 
-def link_by_keys(postings: DataFrame, percent: int,
+def may_be_similar(a: str, b: str, percent: int, marks: int) -> str:
+    """SQL condition that two nodes' sets can reach the wanted Jaccard index.
+
+    It holds for every pair that does. Columns m0, m1, ... keep the parity of the number
+    of hashes in each of 64 cells, so cells that differ count differences of the sets.
+    """
+    differ = " + ".join(f"bit_count({a}.m{k} ^ {b}.m{k})" for k in range(marks)) or f"abs({a}.size - {b}.size)"
+    return (f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) and "
+            f"{100 + percent} * ({differ}) <= {100 - percent} * ({a}.size + {b}.size)")
+
+
+def link_by_keys(postings: DataFrame, nodes: DataFrame, percent: int,
                  verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) for nodes that share keys and pass `verify`.
 
-    `postings` has a row for each key of a node: key, node, size (of the node's set) and
-    need. Two nodes are candidates if the smaller size is at least `percent` of the
-    larger and they share as many keys as the less demanding of them needs. `verify`
-    gets distinct pairs a, b and returns those that are links.
+    `postings` has the keys of each node (key, node); `nodes` has node, size (of its
+    set), need, and marks m0, m1, ... for `may_be_similar`. Two nodes are candidates if
+    they may be similar and share as many keys as the less demanding of them needs.
+    `verify` gets distinct pairs a, b and returns those that are links.
 
     First, each node is held against the smallest node under each of its keys, which
     joins most copies of a text at a cost that grows with their number, not its square.
@@ -55,20 +66,16 @@ def link_by_keys(postings: DataFrame, percent: int,
     the members of its largest component aren't paired with each other, so no link
     between components is lost and no group emits all its pairs.
     """
-    def close(x: str, y: str) -> str:
-        return f"100 * least({x}, {y}) >= {percent} * greatest({x}, {y})"
-
+    alike = may_be_similar("a", "b", percent, sum(c[0] == "m" for c in nodes.columns))
     # both uses of the postings read one shuffle by key; keys of a single node end here
     postings = postings.repartition("key")
     repeated = (postings.groupBy("key").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
                 .where("anchor <> last").select("key", "anchor"))
     postings = stage(postings.join(repeated, "key").distinct(), "postings")
-    anchors = (postings.where("node = anchor")
-               .select("key", F.col("size").alias("anchor_size"), F.col("need").alias("anchor_need")))
-    first = (postings.where("node <> anchor").join(anchors, "key").where(close("size", "anchor_size"))
-             .groupBy(F.col("node").alias("a"), F.col("anchor").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("need", "anchor_need")).alias("need"))
-             .where("shared >= need").select("a", "b"))
+    nodes = stage(nodes.join(postings.select("node").distinct(), "node").dropDuplicates(["node"]), "nodes")
+    pairs = postings.where("node <> anchor").select("node", "anchor").distinct()
+    first = (pairs.join(nodes.alias("a"), "node").join(nodes.alias("b"), F.expr("anchor = b.node and " + alike))
+             .select(F.col("a.node").alias("a"), F.col("anchor").alias("b")))
     links = stage(verify(first), "links")
     found = stage(connected_components(links), "found")
 
@@ -79,11 +86,10 @@ def link_by_keys(postings: DataFrame, percent: int,
              .agg(F.max(F.struct("members", "component")).alias("top"),
                   F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("key", F.col("top.component").alias("top")))
-    labelled = stage(labelled.join(mixed, "key").drop("members"), "mixed")
+    labelled = stage(labelled.join(mixed, "key").drop("members").join(nodes, "node"), "mixed")
     a, b = labelled.where("component <> top").alias("a"), labelled.alias("b")
-    second = (a.join(b, F.col("a.key") == F.col("b.key"))
-              .where("a.component <> b.component and (b.component = b.top or a.node < b.node)")
-              .where(close("a.size", "b.size"))
+    second = (a.join(b, F.expr("a.key = b.key and a.component <> b.component and"
+                               " (b.component = b.top or a.node < b.node) and " + alike))
               .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
               .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
               .where("shared >= need").select("a", "b"))

@@ -134,3 +134,9 @@ def char_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     at = np.arange(begin[-1]) + np.repeat(first - begin[:-1], counts)
     to = np.minimum(at + width, np.repeat(last, counts))
     return span_hashes(data, chars[at], chars[to]), begin
+
+
+def parity_marks(hashes: np.ndarray, groups: int) -> list[int]:
+    """Whether an odd number of hashes falls in each of 64 * `groups` cells, as 64-bit integers."""
+    odd = np.bincount((hashes & _U(64 * groups - 1)).astype(np.int64), minlength=64 * groups) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).tolist()

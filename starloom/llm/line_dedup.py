@@ -101,8 +101,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = stage(texts.mapInArrow(describe, "doc_id long, line long, node long, mark long,"
                                              " keys array<long>"), "lines")
-    postings = lines.select(F.explode("keys").alias("key"), "node", F.lit(1).alias("size"), F.lit(1).alias("need"))
-    groups = link_by_keys(postings, percent, lambda pairs: similar_pairs(pairs, percent, gather))
+    postings = lines.select(F.explode("keys").alias("key"), "node")
+    nodes = lines.select("node", F.lit(1).alias("size"), F.lit(1).alias("need")).distinct()
+    groups = link_by_keys(postings, nodes, percent, lambda pairs: similar_pairs(pairs, percent, gather))
     placed = (lines.select("doc_id", "line", "node", "mark").join(groups, "node", "left")
               .select("doc_id", "line", "mark", F.coalesce("component", "node").alias("line_group")))
     firsts = (placed.groupBy("line_group").agg(F.min(F.struct("doc_id", "line")).alias("first"),
