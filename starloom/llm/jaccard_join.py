@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.cells import count_in_cells
 from starloom.llm.components import link_by_keys
 from starloom.llm.hashing import mix, parity_marks, shingle_sets
 from starloom.llm.set_pairs import IdFilter, similar_pairs
@@ -21,7 +22,6 @@ from starloom.llm.staging import read_table, stage
 
 # Shingle counts are kept in this many cells, which a shingle's hash chooses.
 CELL_BITS = 22
-BLOCK_BITS = 16
 # Most shared shingles that a document may ask for, and the cost of comparing two sets
 # against that of reading an index entry.
 MOST_SHARED = 4
@@ -33,51 +33,14 @@ MARKS = 8
 def shingle_costs(docs: DataFrame, width: int) -> np.ndarray:
     """How frequent the shingles of each cell are over all documents, as a power of two.
 
-    0 stands for cells that hold no more than chance brings. The counts of a task leave
-    it as one array per block of cells, so neither the shuffle nor the 4 MB result grows
-    with the number of distinct shingles.
+    0 stands for cells that hold no more than chance brings.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.uint32)
-        for batch in batches:
-            pending, held = [], 0
-            for shingles in shingle_sets(batch.column(0), width):
-                pending.append((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64))
-                held += len(shingles)
-                if held > 1_000_000:
-                    np.add.at(cells, np.concatenate(pending), 1)
-                    pending, held = [], 0
-            if pending:
-                np.add.at(cells, np.concatenate(pending), 1)
-        yield from blocks_of(cells)
-
-    def blocks_of(cells: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for block, part in enumerate(cells.reshape(-1, 1 << BLOCK_BITS)):
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
-                                                  "cells": pa.array([part.tobytes()], pa.binary())})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(cells.as_buffer(), np.uint32).astype(np.uint64)
-                sums[block] = sums[block] + part if block in sums else part
-        for block, part in sums.items():
-            part = np.minimum(part, 0xFFFFFFFF).astype(np.uint32)
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
-                                              "cells": pa.array([part.tobytes()], pa.binary())})
-
-    schema = "block int, cells binary"
-    # the second sum is over at most a few hundred arrays per block, whatever the input
-    parts = (docs.select("text").mapInArrow(count, schema)
-             .repartition("block", F.pmod(F.spark_partition_id(), F.lit(16))).mapInArrow(add, schema)
-             .repartition("block").mapInArrow(add, schema))
-    cells = np.zeros((1 << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint32)
-    for row in parts.toLocalIterator():
-        cells[row.block] += np.frombuffer(row.cells, np.uint32)
-    chance = 2 * cells.mean() + 16
-    return np.log2(np.maximum(cells.reshape(-1) / chance, 1)).astype(np.uint8)
+    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for shingles in shingle_sets(batch.column(0), width):
+            yield (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+    cells = count_in_cells(docs.select("text"), cells_of, CELL_BITS)
+    return np.log2(np.maximum(cells / (2 * cells.mean() + 16), 1)).astype(np.uint8)
 
 
 def index_entries(shingles: np.ndarray, costs: np.ndarray, percent: int) -> tuple[np.ndarray, int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.staging import read_table, stage
-from starloom.llm.vocabulary import CachedTokenizer, tokenizer_file
+from starloom.llm.vocabulary import encoder, tokenizer_file
 
 PARTNERS = 24
 
@@ -126,12 +126,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     it repeats a doc_id or has none.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedTokenizer(tokenizer)
+        ids_of = encoder(tokenizer).ids
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.append(ids_of(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 start, stop = 0, (len(ids) - 1) % size + 1
                 for piece in range(-(-len(ids) // size)):
                     length = stop - start
