@@ -21,7 +21,7 @@ from starloom.llm.vocabulary import tokenizer_file
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject; the rules are learnt from `labels`."""
     score = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return statistics(docs).where(score >= ACCEPT).select(docs.columns)
+    return statistics(docs).where(score >= ACCEPT).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

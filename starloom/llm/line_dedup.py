@@ -116,13 +116,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """Take the marked lines (doc_id, marks) out of the documents' texts."""
-    kept = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    docs_columns = docs.columns
+    kept = [c for c in docs_columns if c not in ("text", "n_lines", "n_removed")]
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, marks = batch.column("text").to_pylist(), batch.column("removed_marks")
+            fields = dict(zip(docs_columns, batch.column(0).flatten()))
+            texts, marks = fields["text"].to_pylist(), batch.column(1)
             counts, gone = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-            for data, text, line, start, end in lines_of(batch.column("text")):
+            for data, text, line, start, end in lines_of(fields["text"]):
                 counts += np.bincount(text, minlength=len(texts))
                 found = occurrence_marks(span_hashes(data, start, end), line)
                 edges = np.searchsorted(text, np.arange(text[0], text[-1] + 2)) if len(text) else []
@@ -132,12 +134,13 @@ def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
                         gone[i] = len(drop)
                         texts[i] = "\n".join(s for k, s in enumerate(texts[i].split("\n")) if k not in drop)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(texts, batch.schema.field("text").type),
+                [*(fields[c] for c in kept), pa.array(texts, fields["text"].type),
                  pa.array(counts), pa.array(gone)], [*kept, "text", "n_lines", "n_removed"])
 
     schema = docs.select(*kept, "text").schema.add("n_lines", "long").add("n_removed", "long")
-    joined = docs.join(removed.toDF("removed_from", "removed_marks"), F.col("doc_id") == F.col("removed_from"), "left")
-    return joined.select(*kept, "text", "removed_marks").mapInArrow(rewrite, schema)
+    whole = docs.select(F.struct(*docs_columns).alias("doc"))
+    return (whole.join(removed, F.col("doc.doc_id") == removed["doc_id"], "left").select("doc", "marks")
+            .mapInArrow(rewrite, schema))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

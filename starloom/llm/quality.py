@@ -11,6 +11,7 @@ import re
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +24,14 @@ UPPER, SYMBOLS, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÏÑÓ
 
 
 def statistics(docs: DataFrame) -> DataFrame:
-    """Add the struct `stats` of numbers that describe a text's form, not its length alone."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    """Two structs for each row: `doc`, its columns, and `stats`, numbers that describe its text's form."""
 
     def share(characters: str) -> Column:
         return 1 - F.length(F.translate("body", characters, "")) / F.greatest(F.length("body"), F.lit(1))
 
-    return (docs.withColumn("body", text).withColumn("words", words)
+    return (docs.select(F.struct(*docs.columns).alias("doc"))
+            .withColumn("body", F.coalesce("doc.text", F.lit("")))
+            .withColumn("words", F.filter(F.split("body", r"\s+"), lambda w: w != ""))
             .withColumn("n_words", F.size("words")).withColumn("kinds", F.size(F.array_distinct("words")))
             .withColumn("stats", F.struct(
                 share(UPPER).alias("upper"), share(SYMBOLS).alias("symbols"), share(DIGITS).alias("digits"),
@@ -39,7 +40,7 @@ def statistics(docs: DataFrame) -> DataFrame:
                 (F.col("kinds") / F.greatest("n_words", F.lit(1))).alias("variety"),
                 (F.log1p("kinds") / F.greatest(F.log1p("n_words"), F.lit(0.5))).alias("richness"),
                 (F.length("body") / F.greatest("n_words", F.lit(1))).alias("word_length")))
-            .drop("body", "words", "n_words", "kinds"))
+            .select("doc", "stats"))
 
 
 def tree_rules(forest: str, names: list[str]) -> list[str]:
@@ -70,7 +71,6 @@ def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
                                     featureSubsetStrategy="onethird", seed=1).fit(rows)
     rules = tree_rules(forest.toDebugString, names)
     held = F.array(*(F.expr(f"double({rule})") for rule in rules))
-    from pyspark.ml.functions import array_to_vector
     rows = stage(labelled.select(held.alias("held"), "label"), "rules").select(
         array_to_vector("held").alias("x"), "label").persist()
     model = LogisticRegression(featuresCol="x", labelCol="label", elasticNetParam=1.0, regParam=penalty,
@@ -94,7 +94,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Column:
               .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return fit_rules(stage(statistics(rows).select("stats", "label").coalesce(8), "labelled"))
+    return fit_rules(stage(statistics(rows).select("stats", "doc.label").coalesce(8), "labelled"))
 
 
 def held_out() -> Column:
@@ -110,7 +110,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     without doc_id is scored, and held_out is null.
     """
     score = learn_quality(docs, labels)
-    return (statistics(docs.select("doc_id", "text")).withColumn("score", score)
+    return (statistics(docs.select("doc_id", "text")).select("doc.doc_id", score.alias("score"))
             .select("doc_id", held_out().alias("held_out"), "score",
                     (F.col("score") >= ACCEPT).cast("int").alias("predicted")))
 
