@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.staging import stage
+from starloom.llm.hashing import MARKS
+from starloom.llm.staging import Scratch, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,45 +21,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the two star operations of map-reduce connected components: each node
     hands its smallest neighbour first to its larger, then to its smaller neighbours.
     The links shrink to stars around the smallest node of each component within about
-    log(n) rounds. A component's name is its smallest node.
+    log(n) rounds. A component's name is its smallest node. The result is staged.
     """
-    stars = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .distinct(), "links")
-    before = None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return (stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-                    .union(stars.select("b", "b")).distinct())
-        before = state
-        both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = stage(small.union(least).distinct(), "links")
-
-
-def may_be_similar(a: str, b: str, percent: int, marks: int) -> str:
+    with Scratch(links.sparkSession) as scratch:
+        stars = scratch.stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                              .distinct())
+        before = None
+        while True:
+            state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if state == before or not state[0]:
+                return stage(stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                             .union(stars.select("b", "b")).distinct(), "components")
+            before = state
+            both = stars.union(stars.select("b", "a"))
+            least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+            large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                     .distinct())
+            least = large.groupBy("a").agg(F.min("b").alias("m"))
+            small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            stars = scratch.stage(small.union(least).distinct())
+
+
+def may_be_similar(a: str, b: str, percent: int) -> str:
     """SQL condition that two nodes' sets can reach the wanted Jaccard index.
 
-    It holds for every pair that does. Columns m0, m1, ... keep the parity of the number
-    of hashes in each of 64 cells, so cells that differ count differences of the sets.
+    It holds for every pair that does. Columns m0 to m7 have the parity of the number of
+    hashes in each of 512 cells, so cells that differ count differences of the sets.
     """
-    differ = " + ".join(f"bit_count({a}.m{k} ^ {b}.m{k})" for k in range(marks)) or f"abs({a}.size - {b}.size)"
+    differ = " + ".join(f"bit_count({a}.m{k} ^ {b}.m{k})" for k in range(MARKS))
     return (f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) and "
             f"{100 + percent} * ({differ}) <= {100 - percent} * ({a}.size + {b}.size)")
 
 
-def link_by_keys(postings: DataFrame, nodes: DataFrame, percent: int,
+def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame], percent: int,
                  verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, component) for nodes that share keys and pass `verify`.
+    """(node, component) for nodes that share keys and pass `verify`; staged.
 
-    `postings` has the keys of each node (key, node); `nodes` has node, size (of its
-    set), need, and marks m0, m1, ... for `may_be_similar`. Two nodes are candidates if
-    they may be similar and share as many keys as the less demanding of them needs.
-    `verify` gets distinct pairs a, b and returns those that are links.
+    `postings` has the keys of each node (key, node). `describe` gets the nodes that
+    share any key and returns node, size (of its set), need, and marks m0 to m7 for
+    `may_be_similar`. Two nodes are candidates if they may be similar and share as many
+    keys as the less demanding of them needs. `verify` gets distinct pairs a, b and
+    returns those that are links.
 
     First, each node is held against the smallest node under each of its keys, which
     joins most copies of a text at a cost that grows with their number, not its square.
@@ -66,34 +69,35 @@ def link_by_keys(postings: DataFrame, nodes: DataFrame, percent: int,
     the members of its largest component aren't paired with each other, so no link
     between components is lost and no group emits all its pairs.
     """
-    alike = may_be_similar("a", "b", percent, sum(c[0] == "m" for c in nodes.columns))
-    # both uses of the postings read one shuffle by key; keys of a single node end here
-    postings = postings.repartition("key")
-    repeated = (postings.groupBy("key").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
-                .where("anchor <> last").select("key", "anchor"))
-    postings = stage(postings.join(repeated, "key").distinct(), "postings")
-    nodes = stage(nodes.join(postings.select("node").distinct(), "node").dropDuplicates(["node"]), "nodes")
-    pairs = postings.where("node <> anchor").select("node", "anchor").distinct()
-    first = (pairs.join(nodes.alias("a"), "node").join(nodes.alias("b"), F.expr("anchor = b.node and " + alike))
-             .select(F.col("a.node").alias("a"), F.col("anchor").alias("b")))
-    links = stage(verify(first), "links")
-    found = stage(connected_components(links), "found")
-
-    weights = found.groupBy("component").agg(F.count("*").alias("members"))
-    labelled = (postings.drop("anchor").join(found.join(weights, "component"), "node", "left")
-                .withColumn("component", F.coalesce("component", "node")).fillna(1, ["members"]))
-    mixed = (labelled.groupBy("key")
-             .agg(F.max(F.struct("members", "component")).alias("top"),
-                  F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("key", F.col("top.component").alias("top")))
-    labelled = stage(labelled.join(mixed, "key").drop("members").join(nodes, "node"), "mixed")
-    a, b = labelled.where("component <> top").alias("a"), labelled.alias("b")
-    second = (a.join(b, F.expr("a.key = b.key and a.component <> b.component and"
-                               " (b.component = b.top or a.node < b.node) and " + alike))
-              .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-              .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
-              .where("shared >= need").select("a", "b"))
-    more = stage(verify(second), "links")
-    if more.isEmpty():
-        return found
-    return connected_components(links.union(more))
+    alike = may_be_similar("a", "b", percent)
+    with Scratch(postings.sparkSession) as scratch:
+        # both uses of the postings read one shuffle by key; keys of a single node end here
+        postings = postings.repartition("key")
+        repeated = (postings.groupBy("key").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
+                    .where("anchor <> last").select("key", "anchor"))
+        postings = scratch.stage(postings.join(repeated, "key").distinct())
+        nodes = scratch.stage(describe(postings.select("node").distinct()))
+        pairs = postings.where("node <> anchor").select("node", "anchor").distinct()
+        first = (pairs.join(nodes.alias("a"), "node").join(nodes.alias("b"), F.expr("anchor = b.node and " + alike))
+                 .select(F.col("a.node").alias("a"), F.col("anchor").alias("b")))
+        links = scratch.stage(verify(scratch.stage(first)))
+        found = connected_components(links)
+
+        weights = found.groupBy("component").agg(F.count("*").alias("members"))
+        labelled = (postings.drop("anchor").join(found.join(weights, "component"), "node", "left")
+                    .withColumn("component", F.coalesce("component", "node")).fillna(1, ["members"]))
+        mixed = (labelled.groupBy("key")
+                 .agg(F.max(F.struct("members", "component")).alias("top"),
+                      F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low <> high").select("key", F.col("top.component").alias("top")))
+        labelled = scratch.stage(labelled.join(mixed, "key").drop("members").join(nodes, "node"))
+        a, b = labelled.where("component <> top").alias("a"), labelled.alias("b")
+        second = (a.join(b, F.expr("a.key = b.key and a.component <> b.component and"
+                                   " (b.component = b.top or a.node < b.node) and " + alike))
+                  .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+                  .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
+                  .where("shared >= need").select("a", "b"))
+        second = scratch.stage(second)
+        if second.isEmpty():
+            return found
+        return connected_components(links.union(verify(second)))

@@ -12,6 +12,10 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+# Groups of 64 cells that tell dissimilar sets apart before they are compared.
+MARKS = 8
+MARK_NAMES = [f"m{k}" for k in range(MARKS)]
+MARK_TYPES = ", ".join(f"{m} long" for m in MARK_NAMES)
 SEPARATORS = b" \t\n\v\f\r"
 
 _U = np.uint64
@@ -136,7 +140,11 @@ def char_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return span_hashes(data, chars[at], chars[to]), begin
 
 
-def parity_marks(hashes: np.ndarray, groups: int) -> list[int]:
-    """Whether an odd number of hashes falls in each of 64 * `groups` cells, as 64-bit integers."""
-    odd = np.bincount((hashes & _U(64 * groups - 1)).astype(np.int64), minlength=64 * groups) & 1
+def parity_marks(hashes: np.ndarray) -> list[int]:
+    """Whether an odd number of hashes falls in each of 64 * MARKS cells, as MARKS 64-bit integers."""
+    odd = np.bincount((hashes & _U(64 * MARKS - 1)).astype(np.int64), minlength=64 * MARKS) & 1
     return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+
+
+def mark_columns(marks: list[list[int]]) -> list[pa.Array]:
+    return [pa.array([own[k] for own in marks], pa.int64()) for k in range(MARKS)]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.cells import count_in_cells
 from starloom.llm.components import link_by_keys
-from starloom.llm.hashing import mix, parity_marks, shingle_sets
+from starloom.llm.hashing import MARK_NAMES, MARK_TYPES, MARKS, mark_columns, mix, parity_marks, shingle_sets
 from starloom.llm.set_pairs import IdFilter, similar_pairs
-from starloom.llm.staging import read_table, stage
+from starloom.llm.staging import Scratch, read_table, stage
 
 # Shingle counts are kept in this many cells, which a shingle's hash chooses.
 CELL_BITS = 22
@@ -26,8 +26,6 @@ CELL_BITS = 22
 # against that of reading an index entry.
 MOST_SHARED = 4
 COMPARE_COST = 32
-# Groups of 64 marks that tell dissimilar sets apart before they are compared.
-MARKS = 8
 
 
 def shingle_costs(docs: DataFrame, width: int) -> np.ndarray:
@@ -72,7 +70,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    mark_names = [f"m{k}" for k in range(MARKS)]
     costs = spark.sparkContext.broadcast(shingle_costs(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,39 +79,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 if len(shingles):
                     keys, need = index_entries(shingles, costs.value, percent)
                     prints = [int(mix(shingles + np.uint64(k)).sum().astype(np.int64)) for k in (1, 2)]
-                    rows.append((len(shingles), *prints, need, keys.astype(np.int64), parity_marks(shingles, MARKS)))
+                    rows.append((len(shingles), *prints, need, keys.astype(np.int64), parity_marks(shingles)))
                 else:
                     rows.append((0, 0, 0, 0, np.zeros(0, np.int64), [0] * MARKS))
             size, one, two, need, keys, marks = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()),
                  pa.array(two, pa.int64()), pa.array(need, pa.int32()), pa.array(keys, pa.list_(pa.int64())),
-                 *(pa.array([m[k] for m in marks], pa.int64()) for k in range(MARKS))],
-                ["doc_id", "size", "one", "two", "need", "keys", *mark_names])
-
-    described = stage(docs.mapInArrow(describe, "doc_id long, size long, one long, two long, need int, keys array<long>"
-                                      + "".join(f", {m} long" for m in mark_names)), "shingles")
-    # documents with equal sets are one node, named by the smallest of their ids
-    same = ["size", "one", "two"]
-    nodes = described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
-    chosen = described.join(nodes, same).where("doc_id = node").dropDuplicates(["node", *same])
-    chosen = stage(chosen.select("node", "size", "need", "keys", *mark_names), "chosen")
-    postings = chosen.select(F.explode("keys").alias("key"), "node")
-
-    def gather(wanted: IdFilter) -> DataFrame:
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                 *mark_columns(marks)],
+                ["doc_id", "size", "one", "two", "need", "keys", *MARK_NAMES])
+
+    def sets(wanted: IdFilter) -> DataFrame:
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 batch = batch.filter(pa.array(wanted.may_have(batch.column(0).to_numpy())))
                 hashes = [shingles.tobytes() for shingles in shingle_sets(batch.column(1), width)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["node", "hashes"])
-        return docs.where("doc_id is not null").mapInArrow(sets, "node long, hashes binary")
-
-    found = link_by_keys(postings, chosen.drop("keys"), percent,
-                         lambda pairs: similar_pairs(pairs, percent, gather))
-    groups = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
-    return (described.select("doc_id", *same).join(groups, same, "left")
-            .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "doc_id").alias("component_id")))
+        return docs.where("doc_id is not null").mapInArrow(gather, "node long, hashes binary")
+
+    with Scratch(spark) as scratch:
+        def verify(pairs: DataFrame) -> DataFrame:
+            wanted = IdFilter(pairs.select("a").union(pairs.select("b")))
+            return similar_pairs(pairs, scratch.stage(sets(wanted)), percent)
+
+        described = scratch.stage(docs.mapInArrow(
+            describe, "doc_id long, size long, one long, two long, need int, keys array<long>, " + MARK_TYPES))
+        # documents with equal sets are one node, named by the smallest of their ids
+        same = ["size", "one", "two"]
+        nodes = scratch.stage(described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("node")))
+        chosen = scratch.stage(described.join(nodes, same).where("doc_id = node").dropDuplicates(["node", *same])
+                               .select("node", "size", "need", "keys", *MARK_NAMES))
+        found = link_by_keys(chosen.select(F.explode("keys").alias("key"), "node"),
+                             lambda shared: chosen.drop("keys").join(shared, "node"), percent, verify)
+        groups = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
+        return stage(described.select("doc_id", *same).join(groups, same, "left")
+                     .select("doc_id", F.col("size").alias("n_shingles"),
+                             F.coalesce("component", "doc_id").alias("component_id")), "groups")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import link_by_keys
-from starloom.llm.hashing import char_shingles, mix, span_hashes, text_slices
+from starloom.llm.hashing import (MARK_NAMES, MARK_TYPES, char_shingles, mark_columns, mix, parity_marks,
+                                  span_hashes, text_slices)
 from starloom.llm.set_pairs import IdFilter, similar_pairs
-from starloom.llm.staging import read_table, stage
+from starloom.llm.staging import Scratch, read_table, stage
 
 CHARS = 7
 # Eight bands of four: of pairs with a Jaccard index of 0.8, 98.5 % share a band; of
@@ -93,24 +94,34 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     ask = ask[[n not in seen and not seen.add(n) for n in nodes[ask].tolist()]] if len(ask) else ask
                     if len(ask):
                         shingles, begin = char_shingles(data, start[ask], end[ask], CHARS)
-                        hashes = [np.unique(shingles[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:])]
-                        yield pa.RecordBatch.from_arrays([pa.array(nodes[ask]), pa.array(hashes, pa.binary())],
-                                                         ["node", "hashes"])
-        return texts.mapInArrow(sets, "node long, hashes binary").dropDuplicates(["node"])
+                        hashes = [np.unique(shingles[a:b]) for a, b in zip(begin[:-1], begin[1:])]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(nodes[ask]), pa.array(map(len, hashes), pa.int64()),
+                             *mark_columns([*map(parity_marks, hashes)]),
+                             pa.array([h.tobytes() for h in hashes], pa.binary())],
+                            ["node", "size", *MARK_NAMES, "hashes"])
+        return (texts.mapInArrow(sets, f"node long, size long, {MARK_TYPES}, hashes binary")
+                .dropDuplicates(["node"]).withColumn("need", F.lit(1)))
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = stage(texts.mapInArrow(describe, "doc_id long, line long, node long, mark long,"
-                                             " keys array<long>"), "lines")
-    postings = lines.select(F.explode("keys").alias("key"), "node")
-    nodes = lines.select("node", F.lit(1).alias("size"), F.lit(1).alias("need")).distinct()
-    groups = link_by_keys(postings, nodes, percent, lambda pairs: similar_pairs(pairs, percent, gather))
-    placed = (lines.select("doc_id", "line", "node", "mark").join(groups, "node", "left")
-              .select("doc_id", "line", "mark", F.coalesce("component", "node").alias("line_group")))
-    firsts = (placed.groupBy("line_group").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                               F.max(F.struct("doc_id", "line")).alias("last"))
-              .where("first <> last").select("line_group", "first"))
-    removed = (placed.join(firsts, "line_group").where("struct(doc_id, line) <> first")
-               .groupBy("doc_id").agg(F.collect_set("mark").alias("marks")))
+    with Scratch(docs.sparkSession) as scratch:
+        described: list[DataFrame] = []
+
+        def describe_shared(shared: DataFrame) -> DataFrame:
+            described.append(scratch.stage(gather(IdFilter(shared)).join(shared, "node")))
+            return described[0].drop("hashes")
+
+        lines = scratch.stage(texts.mapInArrow(
+            describe, "doc_id long, line long, node long, mark long, keys array<long>"))
+        groups = link_by_keys(lines.select(F.explode("keys").alias("key"), "node"), describe_shared, percent,
+                              lambda pairs: similar_pairs(pairs, described[0], percent))
+        placed = (lines.select("doc_id", "line", "node", "mark").join(groups, "node", "left")
+                  .select("doc_id", "line", "mark", F.coalesce("component", "node").alias("line_group")))
+        firsts = (placed.groupBy("line_group").agg(F.min(F.struct("doc_id", "line")).alias("first"),
+                                                   F.max(F.struct("doc_id", "line")).alias("last"))
+                  .where("first <> last").select("line_group", "first"))
+        removed = stage(placed.join(firsts, "line_group").where("struct(doc_id, line) <> first")
+                        .groupBy("doc_id").agg(F.collect_set("mark").alias("marks")), "removed")
     return without_lines(docs, removed)
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.staging import stage
-
 FILTER_BITS = 26
 
 
@@ -36,15 +34,11 @@ class IdFilter:
         return (self.bits.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def similar_pairs(pairs: DataFrame, percent: int, gather: Callable[[IdFilter], DataFrame]) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs a, b whose sets have a Jaccard index of at least `percent` %.
 
-    `gather` returns the sets that the filter asks for: node, hashes (sorted distinct
-    64-bit integers as bytes).
+    `sets` has node and hashes (sorted distinct 64-bit integers as bytes).
     """
-    pairs = stage(pairs, "pairs")
-    sets = stage(gather(IdFilter(pairs.select("a").union(pairs.select("b")))), "sets")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -56,5 +50,6 @@ def similar_pairs(pairs: DataFrame, percent: int, gather: Callable[[IdFilter], D
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
                 pa.array(keep, pa.bool_()))
 
+    sets = sets.select("node", "hashes")
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())

@@ -31,6 +31,25 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Staged tables that are deleted together, once what they led to is staged elsewhere."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, new_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *error: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def distinct_ids(df: DataFrame, key: str) -> DataFrame:
     """One row for each non-null key, for tables that may repeat rows.
 
