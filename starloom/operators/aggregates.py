@@ -27,13 +27,16 @@ def count_entities(df: DataFrame, keys: Sequence[str], entity: str, measure: str
     """Distinct ``entity`` values per group of ``keys``, observed combinations only.
 
     With ``entities`` given (a table of known values, repeats allowed), only entity
-    values present in it are counted. The (group, entity) pairs are deduplicated
-    before that semi join, so the large side shrinks before it is shuffled.
+    values present in it are counted. A group without any keeps its row, with 0. The
+    (group, entity) pairs are deduplicated before that join, so the large side shrinks
+    before it is shuffled.
     """
-    pairs = df.select(*keys, entity).filter(F.col(entity).isNotNull()).distinct()
-    if entities is not None:
-        pairs = pairs.join(entities.select(entity), entity, "left_semi")
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(measure))
+    pairs = df.select(*keys, entity).distinct()
+    if entities is None:
+        return pairs.groupBy(*keys).agg(F.count(entity).alias(measure))
+    known = entities.select(F.col(entity).alias("__known")).distinct()
+    return (pairs.join(known, F.col(entity) == F.col("__known"), "left")
+            .groupBy(*keys).agg(F.count("__known").alias(measure)))
 
 
 def sum_at_grain(rows: DataFrame, group_keys: Sequence[str], grain_key: str,

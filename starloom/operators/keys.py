@@ -15,8 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows numbered together in one task. Inputs up to this size are numbered in a single
-# window; larger ones are split into buckets of about this many rows.
+# Rows are numbered in buckets of about this many, and in two buckets at least.
 ROWS_PER_TASK = 4_000_000
 
 _BUCKET = "__bucket"
@@ -40,15 +39,11 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], key: str,
         # computing them once into the checkpoint folder also fixes them for all reads.
         from starloom.operators.materialize import materialize
         df = materialize(df)
-    total = df.count()
-    if total <= rows_per_task:
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-    buckets = math.ceil(total / rows_per_task)
+    buckets = max(2, math.ceil(df.count() / rows_per_task))
     lead = order_cols[0]
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(b for b in df.approxQuantile(lead, probs, 1.0 / (4 * buckets))))
-    splits = [-math.inf] + [float(b) for b in bounds] + [math.inf]
+    splits = [-math.inf, *(float(b) for b in bounds or [0]), math.inf]
     # NULLs in the lead column sort first and go to bucket -1.
     staged = df.withColumn("__lead", F.coalesce(F.col(lead).cast("double"),
                                                 F.lit(-math.inf)))

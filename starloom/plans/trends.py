@@ -124,7 +124,8 @@ def road_user_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def severity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Crashes by type and number of deaths, from the latest report of each crash."""
     from starloom.plans.revisions import latest_reports
-    latest = latest_reports(Extracts(spark, source_dir).crashes)
+    latest = latest_reports(Extracts(spark, source_dir).crashes.select(
+        "crash_id", "crash_type", "number_fatalities", "loaded_at", "src_pos"))
     return (latest.groupBy("crash_type", "number_fatalities")
             .agg(F.count(F.lit(1)).alias("crashes")))
 

@@ -155,9 +155,10 @@ def crashes_by_speed_road_type(spark: SparkSession, source_dir: str) -> DataFram
 
 def _worksheet_sql(dim: str, key: str, fields: str, where: str) -> str:
     return over_star(f"""
-SELECT {fields}, count(DISTINCT f.crash_id) AS crash_count
+SELECT {fields}, count(DISTINCT CASE WHEN f.crash_id IN (SELECT crash_id FROM crashes)
+                                    THEN f.crash_id END) AS crash_count
 FROM fact_wide f JOIN {dim} d ON f.{key} = d.{key}
-WHERE ({where}) AND f.crash_id IN (SELECT crash_id FROM crashes)
+WHERE {where}
 GROUP BY ALL""")
 
 

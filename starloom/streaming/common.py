@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.session import shared_dir
 from starloom.sources.files import child_names, path_exists
@@ -44,15 +45,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None when there are none."""
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table of ``write_batch``, with its declared columns even if no batch had a row."""
+    schema = StructType([*schema.fields, StructField(BATCH, LongType())])
     if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col(BATCH) < batch_id).drop(BATCH)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def all_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BATCH)
+def earlier_batches(spark: SparkSession, path: str, batch_id: int,
+                    schema: StructType) -> DataFrame:
+    """Rows written by batches before ``batch_id``."""
+    return read_batches(spark, path, schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
+
+
+def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_batches(spark, path, schema).drop(BATCH)
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:

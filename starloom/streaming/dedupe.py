@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources.files import stream_glob
 from starloom.sources.raw import FATALITY_COLUMNS
+from starloom.sources.raw import SCHEMAS
 from starloom.streaming.common import (all_batches, job_folder, read_arrivals, run_to_end,
                                        write_batch)
 
@@ -42,7 +43,7 @@ def dedupe_records(spark: SparkSession, path: str, out: str) -> DataFrame:
 
     arrivals = read_arrivals(spark, "fatalities", path, files_per_batch=1)
     run_to_end(first_records(arrivals), handle, f"{out}/_checkpoint", output_mode="update")
-    return all_batches(spark, passed_path).select("src_pos", *RECORD_COLUMNS)
+    return all_batches(spark, passed_path, SCHEMAS["fatalities"]).select("src_pos", *RECORD_COLUMNS)
 
 
 def stream_dedupe_fatalities(spark: SparkSession, source_dir: str) -> DataFrame:

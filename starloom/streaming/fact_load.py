@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import hour_of_day, parse_time, prefixed_key, time_group
 from starloom.operators.keys import extend_surrogate_keys, number_rows
+from starloom.plans.exports import STAR_SCHEMAS
 from starloom.plans.star import FACT_KEYS, Star
 from starloom.sources.files import stream_glob
 from starloom.sources.raw import Extracts
@@ -34,26 +35,24 @@ def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> Dat
     paths = {name: f"{out}/{name}" for name in ("fact", "dim_time", "dim_people")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        people_before = earlier_batches(spark, paths["dim_people"], batch_id)
+        people_before = earlier_batches(spark, paths["dim_people"], batch_id, STAR_SCHEMAS["people"])
         new_people = extend_surrogate_keys(batch, people_before, ["age_group", "gender"], "people_id")
         write_batch(new_people, paths["dim_people"], batch_id)
 
         times = (batch.select("src_pos", parse_time("time").alias("time"))
                  .filter(F.col("time").isNotNull()))
-        times_before = earlier_batches(spark, paths["dim_time"], batch_id)
+        times_before = earlier_batches(spark, paths["dim_time"], batch_id, STAR_SCHEMAS["time"])
         new_times = extend_surrogate_keys(times, times_before, ["time"], "time_id")
         new_times = new_times.select("time_id", "time", hour_of_day("time").alias("hour"),
                                      time_group(hour_of_day("time")).alias("time_group"))
         write_batch(new_times, paths["dim_time"], batch_id)
 
-        people = spark.read.parquet(paths["dim_people"]).filter(F.col("batch_id") <= batch_id)
-        time = spark.read.parquet(paths["dim_time"]).filter(F.col("batch_id") <= batch_id)
-        batch_star = star.with_dimensions({"people": people.drop("batch_id"),
-                                           "time": time.drop("batch_id")})
+        people = earlier_batches(spark, paths["dim_people"], batch_id + 1, STAR_SCHEMAS["people"])
+        time = earlier_batches(spark, paths["dim_time"], batch_id + 1, STAR_SCHEMAS["time"])
+        batch_star = star.with_dimensions({"people": people, "time": time})
         rows = batch_star.fact_rows(source=batch).select("src_pos", "crash_id",
                                                          *FACT_KEYS["narrow"])
-        facts_before = earlier_batches(spark, paths["fact"], batch_id)
-        start = 0 if facts_before is None else facts_before.count()
+        start = earlier_batches(spark, paths["fact"], batch_id, STAR_SCHEMAS["fact"]).count()
         numbered = number_rows(rows, ["src_pos", "lga_id"], "__n")
         fact = numbered.select(
             prefixed_key("Fact", F.col("__n") + F.lit(start)).alias("fact_id"),
@@ -61,7 +60,7 @@ def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> Dat
         write_batch(fact, paths["fact"], batch_id)
 
     run_to_end(read_arrivals(spark, "fatalities", path), handle, f"{out}/_checkpoint")
-    return all_batches(spark, paths["fact"])
+    return all_batches(spark, paths["fact"], STAR_SCHEMAS["fact"])
 
 
 def stream_fatalities_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:

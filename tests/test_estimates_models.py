@@ -146,36 +146,32 @@ def test_imputation_equals_brute_force(spark, data_root):
     unknown = latest["speed_limit"].isna() | (latest["speed_limit"] == "-9")
     known, todo = latest[~unknown], latest[unknown]
 
-    def mode(rows):
-        counts = rows["speed_limit"].value_counts()
-        best = min(counts.index, key=lambda z: (-counts[z], z))
-        return best, int(counts.sum())
-
     for _, crash in todo.iterrows():
-        expected = None
-        for name, keys in models.IMPUTATION_LEVELS:
+        shares, basis = {}, None
+        for name, keys in reversed(models.IMPUTATION_LEVELS):
             match = known
             for k in keys:
                 match = match[match[k] == crash[k]] if crash[k] is not None else match.iloc[0:0]
-            if len(match) >= (models.MIN_SUPPORT if keys else 1):
-                expected = (mode(match)[0], name)
-                break
-        assert got[crash["crash_id"]] == expected
+            if len(match):
+                counts, weight = match["speed_limit"].value_counts(), models.WIDER_WEIGHT if keys else 0
+                shares = {z: (counts.get(z, 0) + weight * shares.get(z, 0)) / (len(match) + weight)
+                          for z in {*shares, *counts.index}}
+                basis = name
+        assert got[crash["crash_id"]] == (min(shares, key=lambda z: (-round(shares[z], 9), z)), basis)
 
 
 def test_area_profiles_equal_brute_force(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     x = Extracts(spark, small)
-    got = {r["lga_name"]: r for r in models.area_profiles(x.fatalities, x.dwellings, 3).collect()}
+    got = {r["lga_name"]: r for r in models.area_profiles(x.fatalities, x.dwellings).collect()}
     from starloom.plans.dimensions import area_rows
     names = {r["lga_name"] for r in area_rows(x.dwellings).collect()}
     deaths = death_rows(x.fatalities).toPandas()
     deaths = deaths[deaths["lga_name"].isin(names)]
     expected = {}
     for name, rows in deaths.groupby("lga_name"):
-        if len(rows) >= 3:
-            expected[name] = (len(rows), (rows["road_user"] == "Driver").mean(),
-                              (rows["road_user"] == "Pedestrian").mean())
+        expected[name] = (len(rows), (rows["road_user"] == "Driver").mean(),
+                          (rows["road_user"] == "Pedestrian").mean())
     assert set(got) == set(expected)
     for name, (n, drivers, walkers) in expected.items():
         assert got[name]["deaths"] == n

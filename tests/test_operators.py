@@ -6,6 +6,7 @@ from starloom.operators.aggregates import count_flags, sum_at_grain
 from starloom.operators.filters import (drop_sentinel_rows, exclude_members, exclude_tuples,
                                         first_broken_rule, trim_footer)
 from starloom.operators.joins import lookup_value, resolve_keys
+from starloom.operators.aggregates import count_entities
 from starloom.operators.keys import align_by_position, number_rows, surrogate_keys
 
 
@@ -113,3 +114,9 @@ def test_write_csv_tables(spark, tmp_path):
     write_csv_tables({"one": df, "two": df}, str(tmp_path))
     for name in ("one", "two"):
         assert read_csv_table(spark, str(tmp_path / name), df.schema).collect() == df.collect()
+
+
+def test_groups_of_unknown_entities_count_zero(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 9), ("c", None)], "g string, id long")
+    known = spark.createDataFrame([(1,), (1,), (2,)], "id long")
+    assert sorted(map(tuple, count_entities(rows, ["g"], "id", "n", known).collect())) == [("a", 2), ("b", 0), ("c", 0)]

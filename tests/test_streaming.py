@@ -74,6 +74,16 @@ def test_batch_upsert_resumes_without_doubling(spark, source, tmp_path):
     assert normalise(first.collect()) == normalise(single.collect())
 
 
+def test_batch_upsert_follows_a_growing_extract(spark, source, tmp_path):
+    crashes = Extracts(spark, source).crashes
+    half = crashes.agg(F.expr("percentile(src_pos, 0.5)")).first()[0]
+    table = str(tmp_path / "growing")
+    revisions.upsert_in_batches(crashes.filter(F.col("src_pos") <= half), table, batches=2)
+    grown = revisions.upsert_in_batches(crashes, table, batches=3)
+    single = revisions.current_crashes(crashes).drop("latest_src_pos")
+    assert normalise(grown.collect()) == normalise(single.collect())
+
+
 def test_running_counts_equal_batch_count(spark, source, tmp_path):
     path = split_by_position(spark, source, "fatalities", str(tmp_path))
     got = aggregates.maintain_deaths_by_state_month(spark, path, str(tmp_path / "agg"))
@@ -126,3 +136,24 @@ def test_streams_resume_when_more_files_arrive(spark, source, tmp_path):
     current = upserts.upsert_reports(spark, crash_path, f"{folder}/up").select(*upserts.UPSERT_COLUMNS)
     whole = revisions.current_crashes(Extracts(spark, source).crashes).select(*upserts.UPSERT_COLUMNS)
     assert normalise(current.collect()) == normalise(whole.collect())
+
+
+def test_stream_accepts_files_that_add_nothing(spark, tmp_path):
+    from tests.extracts import write_extracts
+    folder = write_extracts(spark, str(tmp_path / "in"), [dict(crash_id=1)], [])
+    path = f"{folder}/fatalities.parquet"
+    assert fact_load.load_facts(spark, folder, path, str(tmp_path / "out")).count() == 0
+
+
+def test_refresh_fills_keys_of_deaths_that_came_before_their_crash(spark, tmp_path):
+    from starloom.plans.refresh import refresh_star
+    from tests.extracts import write_extracts
+    deaths = [dict(crash_id=1), dict(crash_id=2, month=7)]
+    before = write_extracts(spark, str(tmp_path / "before"), [dict(crash_id=1)], deaths)
+    after = write_extracts(spark, str(tmp_path / "after"), [dict(crash_id=1), dict(crash_id=2, month=7)], deaths)
+    star = str(tmp_path / "star")
+    first = refresh_star(Extracts(spark, before), star).orderBy("fact_id").collect()
+    assert [r["date_id"] for r in first] == [1, None]
+    second = refresh_star(Extracts(spark, after), star)
+    whole = star_tables.fact_fatalities(spark, after).select(second.columns)
+    assert normalise(second.collect()) == normalise(whole.collect())
