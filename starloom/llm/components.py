@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from starloom.llm.hashing import MARKS
 from starloom.llm.staging import Scratch, stage
 
+# Rounds in which the nodes under a key are held against one of them.
+ANCHOR_ROUNDS = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node that has a link; links are columns a, b.
@@ -63,8 +66,9 @@ def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame]
     keys as the less demanding of them needs. `verify` gets distinct pairs a, b and
     returns those that are links.
 
-    First, each node is held against the smallest node under each of its keys, which
-    joins most copies of a text at a cost that grows with their number, not its square.
+    First, each node is held against one node under each of its keys, another one in each
+    of a few rounds. That joins most copies of a text at a cost that grows with their
+    number, not its square.
     Then only nodes that are still in different components are paired. Under each key,
     the members of its largest component aren't paired with each other, so no link
     between components is lost and no group emits all its pairs.
@@ -75,16 +79,28 @@ def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame]
         postings = postings.repartition("key")
         repeated = (postings.groupBy("key").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
                     .where("anchor <> last").select("key", "anchor"))
-        postings = scratch.stage(postings.join(repeated, "key").distinct())
+        postings = scratch.stage(postings.join(repeated.select("key"), "key").distinct())
         nodes = scratch.stage(describe(postings.select("node").distinct()))
-        pairs = postings.where("node <> anchor").select("node", "anchor").distinct()
-        first = (pairs.join(nodes.alias("a"), "node").join(nodes.alias("b"), F.expr("anchor = b.node and " + alike))
-                 .select(F.col("a.node").alias("a"), F.col("anchor").alias("b")))
-        links = scratch.stage(verify(scratch.stage(first)))
-        found = connected_components(links)
+        links, found = None, None
+        for seed in range(ANCHOR_ROUNDS):
+            own = postings.withColumn("component", F.col("node")) if found is None else (
+                postings.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
+            anchors = own.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.struct(
+                F.xxhash64("node", F.lit(seed)), "node")).alias("anchor"))
+            pairs = (own.join(anchors, "key").where("component <> anchor.component")
+                     .select(F.least("node", "anchor.node").alias("x"), F.greatest("node", "anchor.node").alias("y"))
+                     .distinct())
+            near = (pairs.join(nodes.alias("a"), F.expr("x = a.node"))
+                    .join(nodes.alias("b"), F.expr("y = b.node and " + alike))
+                    .select(F.col("x").alias("a"), F.col("y").alias("b")))
+            new = scratch.stage(verify(scratch.stage(near)))
+            if new.isEmpty() and links is not None:
+                break
+            links = new if links is None else links.union(new)
+            found = connected_components(links)
 
         weights = found.groupBy("component").agg(F.count("*").alias("members"))
-        labelled = (postings.drop("anchor").join(found.join(weights, "component"), "node", "left")
+        labelled = (postings.join(found.join(weights, "component"), "node", "left")
                     .withColumn("component", F.coalesce("component", "node")).fillna(1, ["members"]))
         mixed = (labelled.groupBy("key")
                  .agg(F.max(F.struct("members", "component")).alias("top"),
