@@ -11,11 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.hashing import MARKS
+from starloom.llm.hashing import MARK_NAMES
 from starloom.llm.staging import Scratch, stage
 
-# Rounds in which the nodes under a key are held against one of them.
-ANCHOR_ROUNDS = 4
+# How many nodes of a key the others are held against, round by round.
+ANCHORS = (1, 8, 64)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,15 +45,34 @@ def connected_components(links: DataFrame) -> DataFrame:
             stars = scratch.stage(small.union(least).distinct())
 
 
-def may_be_similar(a: str, b: str, percent: int) -> str:
-    """SQL condition that two nodes' sets can reach the wanted Jaccard index.
+def marks_apart(a: str, b: str) -> str:
+    """SQL for a number of hashes that two nodes' sets don't share at the least.
 
-    It holds for every pair that does. Columns m0 to m7 have the parity of the number of
-    hashes in each of 512 cells, so cells that differ count differences of the sets.
+    Columns m0, m1 ... have the parity of the number of hashes in each of some cells, so
+    cells that differ count differences of the sets.
     """
-    differ = " + ".join(f"bit_count({a}.m{k} ^ {b}.m{k})" for k in range(MARKS))
+    return "(" + " + ".join(f"bit_count({a}.{m} ^ {b}.{m})" for m in MARK_NAMES) + ")"
+
+
+def may_be_similar(a: str, b: str, percent: int) -> str:
+    """SQL condition that holds for all nodes whose sets reach the wanted Jaccard index."""
     return (f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) and "
-            f"{100 + percent} * ({differ}) <= {100 - percent} * ({a}.size + {b}.size)")
+            f"{100 + percent} * {marks_apart(a, b)} <= {100 - percent} * ({a}.size + {b}.size)")
+
+
+def mixed_keys(postings: DataFrame, found: DataFrame) -> DataFrame:
+    """The postings under keys that several components share.
+
+    Adds each node's component, the component with most members under the key (top) and
+    the number of those (members).
+    """
+    labelled = (postings.join(found, "node", "left")
+                .select("key", "node", F.coalesce("component", "node").alias("component")))
+    mixed = (labelled.groupBy("key", "component").count().groupBy("key")
+             .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
+             .where("components > 1")
+             .select("key", F.col("top.component").alias("top"), F.col("top.count").alias("members")))
+    return labelled.join(mixed, "key")
 
 
 def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame], percent: int,
@@ -61,14 +80,15 @@ def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame]
     """(node, component) for nodes that share keys and pass `verify`; staged.
 
     `postings` has the keys of each node (key, node). `describe` gets the nodes that
-    share any key and returns node, size (of its set), need, and marks m0 to m7 for
+    share any key and returns node, size (of its set), need, and the marks for
     `may_be_similar`. Two nodes are candidates if they may be similar and share as many
     keys as the less demanding of them needs. `verify` gets distinct pairs a, b and
     returns those that are links.
 
-    First, each node is held against one node under each of its keys, another one in each
-    of a few rounds. That joins most copies of a text at a cost that grows with their
-    number, not its square.
+    First, each node is held against a few nodes under each of its keys, and linked with
+    the nearest of them if that is similar; later rounds take more of them, for nodes
+    outside the largest component of a key. That joins copies of a text at a cost that
+    grows with their number, not its square.
     Then only nodes that are still in different components are paired. Under each key,
     the members of its largest component aren't paired with each other, so no link
     between components is lost and no group emits all its pairs.
@@ -77,43 +97,30 @@ def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame]
     with Scratch(postings.sparkSession) as scratch:
         # both uses of the postings read one shuffle by key; keys of a single node end here
         postings = postings.repartition("key")
-        repeated = (postings.groupBy("key").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
-                    .where("anchor <> last").select("key", "anchor"))
-        postings = scratch.stage(postings.join(repeated.select("key"), "key").distinct())
+        repeated = (postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low <> high").select("key"))
+        postings = scratch.stage(postings.join(repeated, "key").distinct())
         nodes = scratch.stage(describe(postings.select("node").distinct()))
-        links, found = None, None
-        for seed in range(ANCHOR_ROUNDS):
-            own = postings.withColumn("component", F.col("node")) if found is None else (
-                postings.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-            anchors = own.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.struct(
-                F.xxhash64("node", F.lit(seed)), "node")).alias("anchor"))
-            pairs = (own.join(anchors, "key").where("component <> anchor.component")
-                     .select(F.least("node", "anchor.node").alias("x"), F.greatest("node", "anchor.node").alias("y"))
-                     .distinct())
-            near = (pairs.join(nodes.alias("a"), F.expr("x = a.node"))
-                    .join(nodes.alias("b"), F.expr("y = b.node and " + alike))
-                    .select(F.col("x").alias("a"), F.col("y").alias("b")))
-            new = scratch.stage(verify(scratch.stage(near)))
-            if new.isEmpty() and links is not None:
-                break
-            links = new if links is None else links.union(new)
-            found = connected_components(links)
-
-        weights = found.groupBy("component").agg(F.count("*").alias("members"))
-        labelled = (postings.join(found.join(weights, "component"), "node", "left")
-                    .withColumn("component", F.coalesce("component", "node")).fillna(1, ["members"]))
-        mixed = (labelled.groupBy("key")
-                 .agg(F.max(F.struct("members", "component")).alias("top"),
-                      F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("key", F.col("top.component").alias("top")))
-        labelled = scratch.stage(labelled.join(mixed, "key").drop("members").join(nodes, "node"))
-        a, b = labelled.where("component <> top").alias("a"), labelled.alias("b")
-        second = (a.join(b, F.expr("a.key = b.key and a.component <> b.component and"
-                                   " (b.component = b.top or a.node < b.node) and " + alike))
-                  .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-                  .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
-                  .where("shared >= need").select("a", "b"))
-        second = scratch.stage(second)
-        if second.isEmpty():
-            return found
-        return connected_components(links.union(verify(second)))
+        found = nodes.select("node", F.col("node").alias("component"))
+        for anchors in ANCHORS:
+            mixed = scratch.stage(mixed_keys(postings, found))
+            order = F.xxhash64("node", F.lit(anchors))
+            b = (mixed.groupBy("key", F.pmod(order, F.lit(anchors)).alias("part"))
+                 .agg(F.min_by(F.struct("node", "component"), F.struct(order, "node")).alias("anchor"))
+                 .select("key", "anchor.*").join(nodes, "node").alias("b"))
+            a = mixed.where("component <> top or members = 1").join(nodes, "node").alias("a")
+            near = (a.join(b, F.expr("a.key = b.key and a.component <> b.component and " + alike))
+                    .groupBy("a.node").agg(F.min(F.struct(F.expr(marks_apart("a", "b")), "b.node")).alias("nearest"))
+                    .select(F.least("node", "nearest.node").alias("a"), F.greatest("node", "nearest.node").alias("b")))
+            links = verify(scratch.stage(near.distinct()))
+            found = connected_components(links.union(found.select("node", "component")))
+
+        mixed = scratch.stage(mixed_keys(postings, found).join(nodes, "node"))
+        a, b = mixed.where("component <> top").alias("a"), mixed.alias("b")
+        rest = (a.join(b, F.expr("a.key = b.key and a.component <> b.component and"
+                                 " (b.component = b.top or a.node < b.node) and " + alike))
+                .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+                .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
+                .where("shared >= need").select("a", "b"))
+        rest = scratch.stage(rest)
+        return found if rest.isEmpty() else connected_components(verify(rest).union(found))

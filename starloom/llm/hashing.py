@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
 # Groups of 64 cells that tell dissimilar sets apart before they are compared.
-MARKS = 8
+MARKS = 16
 MARK_NAMES = [f"m{k}" for k in range(MARKS)]
 MARK_TYPES = ", ".join(f"{m} long" for m in MARK_NAMES)
 SEPARATORS = b" \t\n\v\f\r"
