@@ -15,7 +15,7 @@ from starloom.llm.hashing import MARK_NAMES
 from starloom.llm.staging import Scratch, stage
 
 # How many nodes of a key the others are held against, round by round.
-ANCHORS = (1, 8, 64)
+ANCHORS = (1, 32)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

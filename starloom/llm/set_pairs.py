@@ -50,6 +50,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
                 pa.array(keep, pa.bool_()))
 
-    sets = sets.select("node", "hashes")
+    # sets that no pair needs aren't shuffled as long as Spark finds the ids small enough to broadcast
+    ids = pairs.select("a").union(pairs.select("b")).toDF("node")
+    sets = sets.select("node", "hashes").join(ids, "node", "left_semi")
     return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
