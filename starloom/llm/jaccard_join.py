@@ -38,7 +38,11 @@ def shingle_costs(docs: DataFrame, width: int) -> np.ndarray:
             yield (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
     cells = count_in_cells(docs.select("text"), cells_of, CELL_BITS)
-    return np.log2(np.maximum(cells / (2 * cells.mean() + 16), 1)).astype(np.uint8)
+    # in place: the driver would otherwise hold several copies of the cells
+    costs = cells.astype(np.float32)
+    costs /= 2 * cells.mean() + 16
+    np.log2(np.maximum(costs, 1, out=costs), out=costs)
+    return costs.astype(np.uint8)
 
 
 def index_entries(shingles: np.ndarray, costs: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
