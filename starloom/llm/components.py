@@ -66,8 +66,7 @@ def mixed_keys(postings: DataFrame, found: DataFrame) -> DataFrame:
     Adds each node's component, the component with most members under the key (top) and
     the number of those (members).
     """
-    labelled = (postings.join(found, "node", "left")
-                .select("key", "node", F.coalesce("component", "node").alias("component")))
+    labelled = postings.join(found, "node").select("key", "node", "component")
     mixed = (labelled.groupBy("key", "component").count().groupBy("key")
              .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
              .where("components > 1")
@@ -75,9 +74,21 @@ def mixed_keys(postings: DataFrame, found: DataFrame) -> DataFrame:
     return labelled.join(mixed, "key")
 
 
+def join_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """`found` (node, component) with the components joined that links a, b lead between; staged.
+
+    Only the links between components go through the rounds of `connected_components`.
+    """
+    for end in ("a", "b"):
+        links = links.join(found.toDF(end, f"{end}_component"), end)
+    joined = connected_components(links.select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
+    found = found.join(joined.toDF("component", "smallest"), "component", "left")
+    return stage(found.select("node", F.coalesce("smallest", "component").alias("component")), "components")
+
+
 def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame], percent: int,
                  verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, component) for nodes that share keys and pass `verify`; staged.
+    """(node, component) for all nodes that share keys, linked where pairs pass `verify`; staged.
 
     `postings` has the keys of each node (key, node). `describe` gets the nodes that
     share any key and returns node, size (of its set), need, and the marks for
@@ -113,7 +124,7 @@ def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame]
                     .groupBy("a.node").agg(F.min(F.struct(F.expr(marks_apart("a", "b")), "b.node")).alias("nearest"))
                     .select(F.least("node", "nearest.node").alias("a"), F.greatest("node", "nearest.node").alias("b")))
             links = verify(scratch.stage(near.distinct()))
-            found = connected_components(links.union(found.select("node", "component")))
+            found = join_components(found, links)
 
         mixed = scratch.stage(mixed_keys(postings, found).join(nodes, "node"))
         a, b = mixed.where("component <> top").alias("a"), mixed.alias("b")
@@ -123,4 +134,4 @@ def link_by_keys(postings: DataFrame, describe: Callable[[DataFrame], DataFrame]
                 .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need"))
                 .where("shared >= need").select("a", "b"))
         rest = scratch.stage(rest)
-        return found if rest.isEmpty() else connected_components(verify(rest).union(found))
+        return found if rest.isEmpty() else join_components(found, verify(rest))

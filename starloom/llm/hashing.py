@@ -1,7 +1,7 @@
 """Vectorised hashing of words and shingles, for use inside tasks.
 
-Texts arrive as Arrow columns; their bytes are hashed with numpy in slices of a few
-megabytes, so memory depends on the slice and the longest text, not on the table.
+Texts arrive as Arrow columns; their bytes are hashed with numpy in slices that fit in a
+processor's cache, so memory depends on the longest text, not on the table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 100_000
+# Powers of a hash's base are kept for texts of up to this many bytes.
+KEPT_POWERS = 8_000_000
 # Groups of 64 cells that tell dissimilar sets apart before they are compared.
 MARKS = 16
 MARK_NAMES = [f"m{k}" for k in range(MARKS)]
@@ -50,7 +52,7 @@ def _power(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, SLICE_BYTES), base, _U)
         steps[0] = 1
         have = np.cumprod(steps)
-        if n <= 4 * SLICE_BYTES:
+        if n <= KEPT_POWERS:
             _powers[base] = have
     return have[:n]
 
@@ -140,11 +142,16 @@ def char_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return span_hashes(data, chars[at], chars[to]), begin
 
 
-def parity_marks(hashes: np.ndarray) -> list[int]:
-    """Whether an odd number of hashes falls in each of 64 * MARKS cells, as MARKS 64-bit integers."""
-    odd = np.bincount((hashes & _U(64 * MARKS - 1)).astype(np.int64), minlength=64 * MARKS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).tolist()
+def parity_marks(hashes: np.ndarray, owners: np.ndarray | int = 0, n: int = 1) -> np.ndarray:
+    """Whether an odd number of an owner's hashes falls in each of 64 * MARKS cells.
+
+    Owners are numbered from 0 to n - 1; each has a row of MARKS 64-bit integers.
+    """
+    marks = np.zeros(n * MARKS, _U)
+    place = owners * MARKS + (hashes >> _U(6) & _U(MARKS - 1)).astype(np.int64)
+    np.bitwise_xor.at(marks, place, _U(1) << (hashes & _U(63)))
+    return marks.view(np.int64).reshape(n, MARKS)
 
 
-def mark_columns(marks: list[list[int]]) -> list[pa.Array]:
-    return [pa.array([own[k] for own in marks], pa.int64()) for k in range(MARKS)]
+def mark_columns(marks: np.ndarray) -> list[pa.Array]:
+    return [pa.array(column) for column in marks.T]

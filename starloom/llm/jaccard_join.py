@@ -83,14 +83,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 if len(shingles):
                     keys, need = index_entries(shingles, costs.value, percent)
                     prints = [int(mix(shingles + np.uint64(k)).sum().astype(np.int64)) for k in (1, 2)]
-                    rows.append((len(shingles), *prints, need, keys.astype(np.int64), parity_marks(shingles)))
+                    rows.append((len(shingles), *prints, need, keys.astype(np.int64), parity_marks(shingles)[0]))
                 else:
-                    rows.append((0, 0, 0, 0, np.zeros(0, np.int64), [0] * MARKS))
+                    rows.append((0, 0, 0, 0, np.zeros(0, np.int64), np.zeros(MARKS, np.int64)))
             size, one, two, need, keys, marks = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()),
                  pa.array(two, pa.int64()), pa.array(need, pa.int32()), pa.array(keys, pa.list_(pa.int64())),
-                 *mark_columns(marks)],
+                 *mark_columns(np.array(marks, np.int64).reshape(-1, MARKS))],
                 ["doc_id", "size", "one", "two", "need", "keys", *MARK_NAMES])
 
     def sets(wanted: IdFilter) -> DataFrame:

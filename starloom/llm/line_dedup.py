@@ -22,7 +22,7 @@ from starloom.llm.staging import Scratch, read_table, stage
 
 CHARS = 7
 # Eight bands of four: of pairs with a Jaccard index of 0.8, 98.5 % share a band; of
-# those with 0.9, all but one in 190,000.
+# those with 0.9, all but one in 5,000.
 BANDS, ROWS = 8, 4
 
 
@@ -45,6 +45,15 @@ def lines_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield data, first + text[keep], line[keep], start[keep], end[keep]
 
 
+def distinct_sets(shingles: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of each span, one span after the other, and their numbers."""
+    for a, b in zip(begin[:-1], begin[1:]):
+        shingles[a:b].sort()
+    fresh = np.append(True, shingles[1:] != shingles[:-1])
+    fresh[begin[:-1]] = True
+    return shingles[fresh], np.add.reduceat(fresh, begin[:-1], dtype=np.int64)
+
+
 def occurrence_marks(hashes: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """A number for a line's text at its place in a document."""
     return mix(hashes + mix(lines.astype(np.uint64))).view(np.int64)
@@ -71,11 +80,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 hashes = span_hashes(data, start, end)
                 shingles, begin = char_shingles(data, start, end, CHARS)
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
+                product = np.empty_like(short)
                 keys = np.empty((len(start), BANDS), np.uint64)
                 for band in range(BANDS):
                     key = np.full(len(start), band, np.uint64)
                     for m in multipliers[band * ROWS:(band + 1) * ROWS]:
-                        key = mix(key + np.minimum.reduceat(short * m, begin[:-1]))
+                        key = mix(key + np.minimum.reduceat(np.multiply(short, m, out=product), begin[:-1]))
                     keys[:, band] = key
                 offsets = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -93,12 +103,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     ask = np.flatnonzero(wanted.may_have(nodes))
                     ask = ask[[n not in seen and not seen.add(n) for n in nodes[ask].tolist()]] if len(ask) else ask
                     if len(ask):
-                        shingles, begin = char_shingles(data, start[ask], end[ask], CHARS)
-                        hashes = [np.unique(shingles[a:b]) for a, b in zip(begin[:-1], begin[1:])]
+                        hashes, sizes = distinct_sets(*char_shingles(data, start[ask], end[ask], CHARS))
+                        marks = parity_marks(hashes, np.repeat(np.arange(len(ask)), sizes), len(ask))
+                        offsets = np.concatenate([[0], 8 * np.cumsum(sizes)]).astype(np.int32)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(nodes[ask]), pa.array(map(len, hashes), pa.int64()),
-                             *mark_columns([*map(parity_marks, hashes)]),
-                             pa.array([h.tobytes() for h in hashes], pa.binary())],
+                            [pa.array(nodes[ask]), pa.array(sizes), *mark_columns(marks),
+                             pa.Array.from_buffers(pa.binary(), len(ask), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])],
                             ["node", "size", *MARK_NAMES, "hashes"])
         return (texts.mapInArrow(sets, f"node long, size long, {MARK_TYPES}, hashes binary")
                 .dropDuplicates(["node"]).withColumn("need", F.lit(1)))
