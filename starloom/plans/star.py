@@ -226,6 +226,10 @@ class Star:
         """The materialised dimension table."""
         return self._table(name).df
 
+    def dimension_for_join(self, name: str) -> DataFrame:
+        """The dimension, hinted for broadcast when its size allows it."""
+        return self._table(name).for_join()
+
     def crash_numbers(self) -> DataFrame:
         """Distinct crash numbers of the crash extract, materialised once and hinted
         for broadcast only when their count is within the bound."""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import hour_of_day, parse_time, time_group
-from starloom.operators.filters import trim_footer
-from starloom.plans.star import death_rows
+from starloom.operators.filters import first_broken_rule, trim_footer
+from starloom.plans.star import SENTINEL_RULE, death_rows
 from starloom.sources.raw import POPULATION_FOOTER_ROWS, Extracts
 
 
@@ -25,36 +25,32 @@ def state_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
     For the first year of the input there is no previous year, so both are NULL.
     """
-    fatalities = Extracts(spark, source_dir).fatalities
-    counts = (death_rows(fatalities).groupBy("state", "year")
-              .agg(F.count(F.lit(1)).alias("deaths")).alias("c"))
-    prev = counts.select(F.col("state").alias("p_state"), (F.col("year") + 1).alias("p_year"),
-                         F.col("deaths").alias("prev"))
-    first_year = fatalities.agg(F.min("year")).scalar()
-    joined = counts.join(prev, F.col("state").eqNullSafe(F.col("p_state"))
-                         & (F.col("year") == F.col("p_year")), "left")
-    prev_deaths = F.when(F.col("year") == first_year, F.lit(None)).otherwise(
-        F.coalesce(F.col("prev"), F.lit(0)))
-    return joined.select("state", "year", "deaths",
-                         prev_deaths.cast("long").alias("prev_deaths"),
-                         (F.col("deaths") - prev_deaths).cast("long").alias("deaths_change"))
+    rejected = first_broken_rule(SENTINEL_RULE).isNotNull()
+    # rejected rows count 0 deaths, but their years belong to the input
+    counts = (Extracts(spark, source_dir).fatalities.groupBy("state", "year")
+              .agg(F.count_if(~rejected).alias("deaths")))
+    before = Window.partitionBy("state").orderBy("year").rangeBetween(-1, -1)
+    first_year = F.min("year").over(Window.partitionBy())
+    prev_deaths = F.when(F.col("year") != first_year, F.coalesce(F.sum("deaths").over(before), F.lit(0)))
+    return (counts.withColumn("prev_deaths", prev_deaths)
+            .withColumn("deaths_change", F.col("deaths") - F.col("prev_deaths")).filter("deaths > 0"))
 
 
 def rolling_12_month_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly deaths per state with a rolling twelve-month total; empty months are 0.
 
-    The calendar runs from the first to the last month holding any death. The grid of
-    states and months is generated per state with ``sequence``, not by a join.
+    The calendar runs from the first to the last month holding any death. Each state's
+    monthly counts become one map, from which the months of the calendar are read.
     """
     month_no = F.col("year") * 12 + F.col("month") - 1
     counts = (_deaths(spark, source_dir).groupBy("state", month_no.alias("m"))
               .agg(F.count(F.lit(1)).alias("deaths")))
-    first = counts.agg(F.min("m")).scalar()
-    last = counts.agg(F.max("m")).scalar()
-    grid = (counts.select("state").distinct()
-            .select("state", F.explode(F.sequence(first, last)).alias("m")))
-    filled = (grid.join(counts, ["state", "m"], "left")
-              .withColumn("deaths", F.coalesce("deaths", F.lit(0)).cast("long")))
+    everywhere = Window.partitionBy()
+    known = (counts.withColumns({"first": F.min("m").over(everywhere), "last": F.max("m").over(everywhere)})
+             .groupBy("state", "first", "last")
+             .agg(F.map_from_entries(F.collect_list(F.struct("m", "deaths"))).alias("known")))
+    filled = (known.select("state", "known", F.explode(F.sequence("first", "last")).alias("m"))
+              .select("state", "m", F.coalesce(F.try_element_at("known", F.col("m")), F.lit(0)).alias("deaths")))
     window = Window.partitionBy("state").orderBy("m").rangeBetween(-11, 0)
     return filled.select("state", (F.floor(F.col("m") / 12)).cast("int").alias("year"),
                          (F.col("m") % 12 + 1).cast("int").alias("month"), "deaths",
@@ -97,20 +93,15 @@ def deaths_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def deaths_rollup_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deaths per (state, year), per state (level 1) and in total (level 2).
 
-    One rollup pass gives levels 0 and 1; the total is summed from the state rows, a
-    global aggregate that yields its row with 0 deaths even for empty input.
+    One rollup pass gives all levels. A total of 0 is added to them, so that empty input
+    has its total too.
     """
     rolled = (_deaths(spark, source_dir).rollup("state", "year")
               .agg(F.count(F.lit(1)).alias("deaths"), F.grouping_id().alias("gid")))
-    levels = (rolled.filter(F.col("gid") < 3)
-              .select(F.when(F.col("gid") == 0, 0).otherwise(1).cast("int").alias("grouping_level"),
-                      "state", "year", "deaths"))
-    total = (levels.filter(F.col("grouping_level") == 1)
-             .agg(F.coalesce(F.sum("deaths"), F.lit(0)).cast("long").alias("deaths"))
-             .select(F.lit(2).cast("int").alias("grouping_level"),
-                     F.lit(None).cast("string").alias("state"),
-                     F.lit(None).cast("int").alias("year"), "deaths"))
-    return levels.unionByName(total)
+    level = F.bit_count("gid").cast("int").alias("grouping_level")
+    nothing = spark.range(1).select(F.lit(2), F.lit(None), F.lit(None), F.lit(0))
+    return (rolled.select(level, "state", "year", "deaths").union(nothing)
+            .groupBy("grouping_level", "state", "year").agg(F.sum("deaths").alias("deaths")))
 
 
 def road_user_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

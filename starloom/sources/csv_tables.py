@@ -63,6 +63,8 @@ def orphan_count(fact: DataFrame, references: Sequence[tuple[str, DataFrame, str
     total = 0
     for column, dim, dim_key in references:
         keys = dim.select(F.col(dim_key).alias(column)).distinct()
-        total += (fact.select(column).filter(F.col(column).isNotNull())
-                  .join(keys, column, "left_anti").count())
+        # rows are counted by key first, so a frequent orphan is one row of the join
+        orphans = (fact.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+                   .join(keys, column, "left_anti"))
+        total += orphans.agg(F.sum("n")).first()[0] or 0
     return total

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from starloom.plans import (audits, checks, exports, reports, revisions, star_tables, trends,
-                            worksheets)
+from starloom.plans import (areas, audits, catalog, checks, exports, patterns, reporting, reports, revisions,
+                            star_tables, trends, worksheets)
 from starloom.plans.refresh import incremental_star_refresh
 from starloom.streaming import aggregates, dedupe, fact_load, upserts
 from tests.conftest import duckdb_over, normalise
@@ -71,6 +71,16 @@ CASES = {
     "median_age_by_road_user": (trends.median_age_by_road_user, trends.MEDIAN_AGE_BY_ROAD_USER_SQL),
     "holiday_deaths_by_year": (trends.holiday_deaths_by_year, trends.HOLIDAY_DEATHS_BY_YEAR_SQL),
     "crash_weekday_profile": (trends.crash_weekday_profile, trends.CRASH_WEEKDAY_PROFILE_SQL),
+    "assign_area_codes": (areas.assign_area_codes, areas.ASSIGN_AREA_CODES_SQL),
+    "deaths_per_10k_dwellings_by_state": (areas.deaths_per_10k_dwellings_by_state, areas.DEATHS_PER_10K_DWELLINGS_BY_STATE_SQL),
+    "smoothed_area_risk": (areas.smoothed_area_risk, areas.SMOOTHED_AREA_RISK_SQL),
+    "crash_report_history": (reporting.crash_report_history, reporting.CRASH_REPORT_HISTORY_SQL),
+    "christmas_daily_rate": (reporting.christmas_daily_rate, reporting.CHRISTMAS_DAILY_RATE_SQL),
+    "nowcast_recent_deaths": (reporting.nowcast_recent_deaths, reporting.NOWCAST_RECENT_DEATHS_SQL),
+    "link_orphan_deaths": (reporting.link_orphan_deaths, reporting.LINK_ORPHAN_DEATHS_SQL),
+    "crash_circumstance_patterns": (patterns.crash_circumstance_patterns, patterns.CRASH_CIRCUMSTANCE_PATTERNS_SQL),
+    "flat_star_extract": (catalog.flat_star_extract, catalog.FLAT_STAR_EXTRACT_SQL),
+    "publish_star_tables": (catalog.publish_star_tables, catalog.PUBLISH_STAR_TABLES_SQL),
     "orphan_fatality_rows": (audits.orphan_fatality_rows, audits.ORPHAN_FATALITY_ROWS_SQL),
     "duplicate_fatality_rows": (audits.duplicate_fatality_rows, audits.DUPLICATE_FATALITY_ROWS_SQL),
     "unmatched_lga_names": (audits.unmatched_lga_names, audits.UNMATCHED_LGA_NAMES_SQL),

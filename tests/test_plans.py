@@ -72,3 +72,18 @@ def test_written_star_is_consistent(spark, data_root, data, kind):
         missing = (fact.select(key).where(F.col(key).isNotNull())
                    .join(dim.select(key), key, "left_anti"))
         assert missing.count() == 0, (kind, name)
+
+
+def test_report_history_keeps_content_that_returns(spark, tmp_path):
+    from datetime import datetime
+
+    from starloom.plans.reporting import crash_report_history
+    from starloom.sources.raw import SCHEMAS
+    schema = SCHEMAS["crashes"]
+    deaths = [1, 1, 2, 1]
+    rows = [tuple({"src_pos": k, "crash_id": 7, "number_fatalities": n, "loaded_at": datetime(2020, 1, k + 1)}.get(c)
+                  for c in schema.names) for k, n in enumerate(deaths)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/crashes.parquet")
+    found = crash_report_history(spark, str(tmp_path)).orderBy("version").collect()
+    assert [(r.version, r.number_fatalities, r.valid_from.day, r.valid_to and r.valid_to.day, r.is_current)
+            for r in found] == [(1, 1, 1, 3, False), (2, 2, 3, 4, False), (3, 1, 4, None, True)]

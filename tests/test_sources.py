@@ -80,3 +80,12 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     write_csv_table(df, str(tmp_path / "t"))
     back = read_csv_table(spark, str(tmp_path / "t"), schema).collect()
     assert sorted(back, key=lambda r: r["k"]) == [tuple(r) for r in rows]
+
+
+def test_every_dwelling_report_loses_its_own_footer(spark, tmp_path):
+    preamble = "".join(f"line {i}\n" for i in range(11))
+    (tmp_path / "a.csv").write_text(preamble + '"Ash",5,\n"Total",5,\n\n"note"\n')
+    (tmp_path / "b.csv").write_text(preamble + '"Total",7,\n"Birch",,\n"Total",7,\n"note"\n')
+    (tmp_path / "c.csv").write_text(preamble + '"Total",0,\n"note"\n')
+    rows = read_dwellings_report(spark, f"{tmp_path}/*.csv", 11, 2).orderBy("src_pos").collect()
+    assert [tuple(r) for r in rows] == [(0, "Ash", 5), (1, "Total", 7), (2, "Birch", None)]
