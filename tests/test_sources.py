@@ -89,3 +89,11 @@ def test_every_dwelling_report_loses_its_own_footer(spark, tmp_path):
     (tmp_path / "c.csv").write_text(preamble + '"Total",0,\n"note"\n')
     rows = read_dwellings_report(spark, f"{tmp_path}/*.csv", 11, 2).orderBy("src_pos").collect()
     assert [tuple(r) for r in rows] == [(0, "Ash", 5), (1, "Total", 7), (2, "Birch", None)]
+
+
+def test_orphans_count_by_row(spark):
+    from starloom.sources.csv_tables import orphan_count
+    fact = spark.createDataFrame([(1,)] * 2 + [(9,)] * 50 + [(8,), (None,)], "crash_id long")
+    crashes = spark.createDataFrame([(1,), (2,)], "crash_id long")
+    assert orphan_count(fact, [("crash_id", crashes, "crash_id")]) == 51
+    assert orphan_count(fact.filter("crash_id = 1"), [("crash_id", crashes, "crash_id")]) == 0
