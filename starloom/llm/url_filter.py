@@ -15,13 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.cells import count_in_cells
-from starloom.llm.hashing import BYTE_VALUES, mix, text_slices
-from starloom.llm.staging import read_table
+from starloom.llm.hashing import text_slices
+from starloom.llm.staging import read_table, stage
 
 CONTEXT = 5
-# Counts of contexts and of their continuations are kept in 2 ** CELL_BITS cells.
-CELL_BITS = 21
+# A context is a number with a digit for each character, the nearest lowest, above the
+# digit of the character that follows: 0 for none, START before the text, else a byte's.
+DIGIT_BITS = 9
+START = 257
+DIGITS = np.arange(1, 257)
+DIGITS[ord("A"):ord("Z") + 1] = DIGITS[ord("a"):ord("z") + 1]
+# URLs are scored in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 15
 # Weight of the shorter context's prediction, in observations.
 SMOOTHING = 2.0
 
@@ -46,55 +51,76 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.lit(None).cast("string") if choice is None else choice
 
 
-def context_cells(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each context length from 0: cells of the contexts and of the contexts with their next character."""
-    begin = np.repeat(offsets[:-1], np.diff(offsets))
-    since = np.arange(len(data)) - begin
-    context = np.zeros(len(data), np.uint64)
+def contexts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each context length from 0: every character's context, and the same with the character."""
+    since = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    digits = DIGITS[data]
+    context = np.zeros(len(data), np.int64)
     for length in range(CONTEXT + 1):
         if length:
-            # characters before the text count as one that no text has
-            before = np.where(since >= length, BYTE_VALUES[data[np.maximum(np.arange(len(data)) - length, 0)]],
-                              np.uint64(length))
-            context = mix(context + before)
-        shift = np.uint64(65 - CELL_BITS)
-        yield ((mix(context + np.uint64(99)) >> shift).astype(np.int64),
-               (mix(context ^ BYTE_VALUES[data]) >> shift).astype(np.int64))
-
-
-def fit_url_models(urls: DataFrame) -> np.ndarray:
-    """Counts for both models from all rows (url, accepted); the accepted ones' lie in the upper half."""
-    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        accepted = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-        for first, data, offsets in text_slices(batch.column(0)):
-            model = np.repeat(accepted[first:first + len(offsets) - 1], np.diff(offsets)) << (CELL_BITS - 1)
-            for cells in context_cells(data, offsets):
-                for part in cells:
-                    yield model + part
-
-    return count_in_cells(urls.select("url", "accepted"), cells_of, CELL_BITS)
-
-
-def with_url_scores(urls: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Add `ratio`, the log-likelihood of a url as accepted less that as rejected, for each character."""
-    names = urls.columns
-    place = names.index("url")
-    shared = urls.sparkSession.sparkContext.broadcast(counts.astype(np.float32).reshape(2, -1))
+            before = np.where(since >= length, np.roll(digits, length), START)
+            context = context | before << length * DIGIT_BITS
+        yield context, context | digits
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_contexts(urls: DataFrame) -> DataFrame:
+    """How often each context occurs in accepted and in rejected URLs, from all rows (url, accepted)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ratio = np.zeros(len(batch))
-            for first, data, offsets in text_slices(batch.column(place)):
+            accepted = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, data, offsets in text_slices(batch.column(0)):
+                own = np.repeat(accepted[first:first + len(offsets) - 1], np.diff(offsets))
+                found = np.concatenate([part for pair in contexts(data, offsets) for part in pair])
+                distinct, place = np.unique(found, return_inverse=True)
+                both = np.bincount(place, minlength=len(distinct))
+                ours = np.bincount(place[np.tile(own, 2 * CONTEXT + 2).astype(bool)], minlength=len(distinct))
+                yield pa.RecordBatch.from_pydict({"context": pa.array(distinct), "accepted": pa.array(ours),
+                                                  "rejected": pa.array(both - ours)})
+
+    return (urls.select("url", "accepted").mapInArrow(count, "context long, accepted long, rejected long")
+            .groupBy("context").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+
+
+def with_url_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `ratio`, the log-likelihood of a url as accepted less that as rejected, for each character.
+
+    URLs are scored in blocks, each with the counts of its own contexts only, so memory
+    depends neither on the number of URLs nor on that of contexts.
+    """
+    names = urls.columns
+    total = urls.agg(F.sum(F.octet_length("url"))).first()[0] or 0
+    blocks = urls.withColumn("block", F.pmod(F.xxhash64(*names), F.lit(total // BLOCK_BYTES + 1)))
+
+    def needed(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        own = [np.unique(part) for batch in block.to_batches() for _, data, offsets in text_slices(batch["url"])
+               for pair in contexts(data, offsets) for part in pair]
+        own = np.unique(np.concatenate([np.zeros(0, np.int64), *own]))
+        return pa.table({"block": pa.array(np.full(len(own), key[0].as_py())), "context": pa.array(own)})
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["context"].to_numpy())
+        # a last entry, which no context equals, has the counts of those not seen
+        have = np.append(known["context"].to_numpy()[order], np.iinfo(np.int64).max)
+        seen = np.array([np.append(known[c].to_numpy()[order], 0) for c in ("rejected", "accepted")], float)
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            place = np.searchsorted(have, wanted)
+            return seen[:, np.where(have[place] == wanted, place, len(have) - 1)]
+
+        ratios = [np.zeros(0)]
+        for batch in block.to_batches():
+            for _, data, offsets in text_slices(batch["url"]):
                 chance = np.full((2, len(data)), 1 / 256)
-                for context, following in context_cells(data, offsets):
-                    chance = ((shared.value[:, following] + SMOOTHING * chance)
-                              / (np.maximum(shared.value[:, context], shared.value[:, following]) + SMOOTHING))
+                for context, following in contexts(data, offsets):
+                    chance = (look_up(following) + SMOOTHING * chance) / (look_up(context) + SMOOTHING)
                 gain = np.concatenate([[0], np.cumsum(np.log(chance[1]) - np.log(chance[0]))])
-                ratio[first:first + len(offsets) - 1] = np.diff(gain[offsets]) / np.maximum(np.diff(offsets), 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ratio)], [*names, "ratio"])
+                ratios.append(np.diff(gain[offsets]) / np.maximum(np.diff(offsets), 1))
+        return block.select(names).append_column("ratio", pa.array(np.concatenate(ratios)))
 
-    schema = urls.select(names).schema.add("ratio", "double")
-    return urls.mapInArrow(score, schema)
+    known = (blocks.select("block", "url").groupBy("block").applyInArrow(needed, "block long, context long")
+             .join(counts, "context"))
+    return (blocks.groupBy("block").cogroup(known.groupBy("block"))
+            .applyInArrow(score, urls.select(names).schema.add("ratio", "double")))
 
 
 def best_limit(scored: DataFrame) -> float:
@@ -135,12 +161,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, verdict).otherwise(decided)
     urls = urls.withColumn("decided", decided)
-    known = urls.where("decided is not null").select("url", (F.col("decided") == "allow").alias("accepted"))
+    accepted = (F.col("decided") == "allow").alias("accepted")
     kept = F.pmod(F.xxhash64("url"), F.lit(10)) == 0
-    counts = fit_url_models(known.where(~kept))
-    limit = best_limit(with_url_scores(known.where(kept), counts))
+    counts = count_contexts(urls.where("decided is not null").where(~kept).select("url", accepted))
+    scored = stage(with_url_scores(urls, counts), "scored-urls")
+    limit = best_limit(scored.where("decided is not null").where(kept).select("ratio", accepted))
     judged = F.when((F.col("ratio") >= limit) | F.col("url").isNull(), "allow").otherwise("block")
-    return with_url_scores(urls, counts).select(
+    return scored.select(
         "page_id", "host", "path", "rule", F.coalesce("decided", judged).alias("verdict"), "ratio")
 
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,6 +102,33 @@ def test_url_models_tell_unseen_urls_apart(spark):
     assert all(r.verdict == ("allow" if r.page_id % 2 == 0 else "block") for r in found)
 
 
+def test_url_scores_equal_brute_force(spark):
+    rng = random.Random(8)  # made-up URLs with many distinct contexts
+    rows = [(k, f"http://{['good', 'bad'][k % 2]}/{''.join(rng.choices('abcdefghijklmnop', k=60))}", None) for k in range(600)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    learnt = {r.page_id for r in table.where("pmod(xxhash64(url), 10) <> 0").collect()}
+
+    def ends(url, at):
+        padded = [None] * 5 + list(url)
+        return [tuple(padded[at + 5 - length:at + 5]) for length in range(6)]
+
+    seen = [Counter(), Counter()]
+    for k, url, _ in rows:
+        if k in learnt:
+            for at, char in enumerate(url):
+                seen[k % 2].update(x for c in ends(url, at) for x in (c, (c, char)))
+    found = {r.page_id: r.ratio for r in url_filter.judge_urls(table, {"good/": "allow", "bad/": "block"}).collect()}
+    for k, url, _ in rows[:100]:
+        logs = [0.0, 0.0]
+        for model in range(2):
+            for at, char in enumerate(url):
+                chance = 1 / 256
+                for c in ends(url, at):
+                    chance = (seen[model][c, char] + 2 * chance) / (seen[model][c] + 2)
+                logs[model] += np.log(chance)
+        assert found[k] == pytest.approx((logs[0] - logs[1]) / len(url), abs=1e-9)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert top_scores.top_inner_products(none, 10).isEmpty()
