@@ -7,6 +7,7 @@ first occurrence.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,22 @@ from starloom.llm.set_pairs import IdFilter, similar_pairs
 from starloom.llm.staging import Scratch, read_table, stage
 
 CHARS = 7
-# Eight bands of four: of pairs with a Jaccard index of 0.8, 98.5 % share a band; of
-# those with 0.9, all but one in 5,000.
-BANDS, ROWS = 8, 4
+# Share of the pairs right at the limit that must have a band in common.
+RECALL = 0.985
+# Longer bands propose fewer dissimilar pairs, but more of them are needed.
+MOST_BANDS, MOST_ROWS = 10, 4
+
+
+def bands_for(percent: int) -> tuple[int, int]:
+    """How many bands of how many rows find RECALL of the pairs with a Jaccard index of `percent` %."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    for rows in range(MOST_ROWS, 0, -1):
+        missed = 1 - (percent / 100) ** rows
+        bands = math.ceil(math.log(1 - RECALL) / math.log(missed)) if missed else 1
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
 
 
 def lines_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -63,13 +77,16 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Keep one line of each group of lines that are equal or similar.
 
     Lines are similar if their sets of 7-character shingles have a Jaccard index of
-    `percent` % or more, without the case of A-Z; groups follow links. The occurrence in
+    `percent` % or more, without the case of A-Z; groups follow links. Of the pairs right
+    at that limit, 98.5 % or more are found, and of more similar ones a greater share (at
+    80 %, all but one in 5,000 of those with an index of 0.9). The occurrence in
     the smallest doc_id, and there the first, stays. Blank lines always stay. Returns
     the columns of `docs` with `text` changed, and n_lines and n_removed (lines that
     aren't blank). A null text stays null. Rows with a null doc_id stay as they are and
     don't count; rows that repeat a doc_id are treated alike.
     """
-    multipliers = mix(np.arange(7, 7 + BANDS * ROWS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    bands, rows = bands_for(percent)
+    multipliers = mix(np.arange(7, 7 + bands * rows, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,13 +98,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 shingles, begin = char_shingles(data, start, end, CHARS)
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
                 product = np.empty_like(short)
-                keys = np.empty((len(start), BANDS), np.uint64)
-                for band in range(BANDS):
+                keys = np.empty((len(start), bands), np.uint64)
+                for band in range(bands):
                     key = np.full(len(start), band, np.uint64)
-                    for m in multipliers[band * ROWS:(band + 1) * ROWS]:
+                    for m in multipliers[band * rows:(band + 1) * rows]:
                         key = mix(key + np.minimum.reduceat(np.multiply(short, m, out=product), begin[:-1]))
                     keys[:, band] = key
-                offsets = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
+                offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[text]), pa.array(line, pa.int64()), pa.array(hashes.view(np.int64)),
                      pa.array(occurrence_marks(hashes, line)),

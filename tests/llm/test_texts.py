@@ -1,6 +1,7 @@
 """Text jobs against brute force, their libraries and exact round trips."""
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -67,6 +68,23 @@ def test_repeated_lines_stay_once(odd):
     assert rows[4].key == "k" and rows[4].stats == 1
 
 
+def test_lines_at_a_low_limit_are_found(spark):
+    rng = random.Random(6)  # made-up pairs of lines that share just over 60 % of their shingles
+    rows = []
+    for k in range(200):
+        common, *ends = ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (80, 23, 23))
+        rows += [(2 * k + n, common + end) for n, end in enumerate(ends)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), percent=60)
+    assert found.where("n_removed = 1").count() >= 190
+
+
+def test_enough_bands_for_every_limit():
+    for percent in range(1, 101):
+        bands, rows = line_dedup.bands_for(percent)
+        assert 1 - (1 - (percent / 100) ** rows) ** bands >= 0.985
+    assert line_dedup.bands_for(80) == (8, 4)
+
+
 def test_lines_are_those_of_split():
     texts = ["a\nb\n\nc", None, "", "\n", "x", " \n y\n"]
     found = defaultdict(list)
