@@ -33,14 +33,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80 % of their five-word shingles, keep the smallest doc_id.
 
-    Rows that repeat a doc_id are copies too, and one stays. Rows without an id stay.
+    Rows that repeat a doc_id with the same text are copies too, and one stays; with
+    another text they are documents of their own. Rows without an id stay.
     """
-    groups = stage(near_duplicates(docs, width=5, percent=80).where("doc_id is not null"), "groups")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
-    one_each = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(docs.columns).union(one_each.select(docs.columns))
+    docs_columns = docs.columns
+    docs = docs.withColumn("row_id", F.expr("if(doc_id is null, null, xxhash64(doc_id, text))"))
+    groups = stage(near_duplicates(docs.select(F.col("row_id").alias("doc_id"), "text"), width=5, percent=80)
+                   .where("doc_id is not null").groupBy(F.col("doc_id").alias("row_id"))
+                   .agg(F.min("component_id").alias("component"), F.count("*").alias("copies")), "groups")
+    ids = docs.where("row_id is not null").groupBy("row_id").agg(F.min("doc_id").alias("doc_id"))
+    # only groups of several rows need the ids to choose by
+    linked = groups.where("row_id <> component")
+    members = linked.select("row_id", "component").union(linked.select("component", "component").distinct())
+    members = stage(members.join(ids, "row_id"), "members")
+    firsts = members.groupBy("component").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.row_id")
+    copies = members.join(firsts, "row_id", "left_anti").select("row_id")
+    repeated = groups.where("copies > 1").select("row_id")
+    single = docs.join(copies.union(repeated), "row_id", "left_anti")
+    one_each = docs.join(repeated.join(copies, "row_id", "left_anti"), "row_id", "left_semi").dropDuplicates(["row_id"])
+    return single.select(docs_columns).union(one_each.select(docs_columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

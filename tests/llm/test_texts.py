@@ -171,3 +171,11 @@ def test_pipeline_keeps_one_of_each_group(spark, odd):
     ids = sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect())
     assert len(ids) == len(set(ids)) and not {12, 13, 14, 15} & set(ids)
     assert kept.columns == odd.columns
+
+
+def test_pipeline_keeps_other_texts_of_an_id(spark):
+    texts = ["one two three four five six seven", "a text that no other row of the table has",
+             "another text that only this row has", "and a third one under the same id as that"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[3]), (3, texts[3]), (4, texts[1])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[3])])
