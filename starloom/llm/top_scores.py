@@ -56,7 +56,7 @@ def top_inner_products(vectors: DataFrame, every: int, count: int = 5) -> DataFr
     """The `count` best partners of each vector whose vec_id is divisible by `every`.
 
     Each component counts as floor(256 * x); the score is the inner product of these
-    integers. Ties go to the smaller vec_id. Vectors that are null or hold a null or
+    integers. Ties go to the smaller vec_id. Partners have the same length. Vectors that are null or hold a null or
     non-finite number take no part, nor do rows without vec_id; of several rows with one
     vec_id, all are candidates for other queries, and the id is one query. Returns
     query_id, rank (from 1), vec_id and score.
@@ -66,13 +66,13 @@ def top_inner_products(vectors: DataFrame, every: int, count: int = 5) -> DataFr
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, matrix = usable_vectors(batch.column(1))
-            ids = batch.column(0).to_numpy(zero_copy_only=False)[rows].astype(np.int64)
-            matrix = np.floor(LEVELS * matrix).astype(np.int32)
-            for at in range(0, len(ids), BLOCK_ROWS):
-                part = slice(at, at + BLOCK_ROWS)
-                yield pa.RecordBatch.from_pydict({"ids": pa.array([ids[part].tobytes()], pa.binary()),
-                                                  "cells": pa.array([matrix[part].tobytes()], pa.binary())})
+            for rows, matrix in usable_vectors(batch.column(1)):
+                ids = batch.column(0).to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+                matrix = np.floor(LEVELS * matrix).astype(np.int32)
+                for at in range(0, len(ids), BLOCK_ROWS):
+                    part = slice(at, at + BLOCK_ROWS)
+                    yield pa.RecordBatch.from_pydict({"ids": pa.array([ids[part].tobytes()], pa.binary()),
+                                                      "cells": pa.array([matrix[part].tobytes()], pa.binary())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

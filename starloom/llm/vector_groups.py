@@ -8,6 +8,7 @@ are compared within leaves only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def compare_leaf(rows: pd.DataFrame, leaf: int, least: float) -> pd.DataFrame:
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
-    """Link vectors of one label whose cosine is at least `least`, and group them.
+    """Link vectors of one label and length whose cosine is at least `least`, and group them.
 
     Takes vec_id, embedding and label. Returns vec_id, n_links, component_id (the
     smallest vec_id that links lead to) and kept (whether that is the vector itself).
@@ -102,15 +103,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
 
     def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, matrix = usable_vectors(batch.column(2))
-            size = np.linalg.norm(matrix, axis=1)
-            fine = size > 0
-            matrix = matrix[fine] / size[fine, None]
-            chosen = batch.select([0, 1]).take(pa.array(rows[fine]))
-            offsets = np.arange(0, matrix.size + 1, max(matrix.shape[1], 1), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*chosen.columns, pa.ListArray.from_arrays(offsets, pa.array(matrix.reshape(-1)))],
-                ["vec_id", "label", "unit"])
+            for rows, matrix in usable_vectors(batch.column(2)):
+                size = np.linalg.norm(matrix, axis=1)
+                fine = size > 0
+                matrix = matrix[fine] / size[fine, None]
+                chosen = batch.select([0, 1]).take(pa.array(rows[fine]))
+                offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*chosen.columns, pa.ListArray.from_arrays(offsets, pa.array(matrix.reshape(-1)))],
+                    ["vec_id", "label", "unit"])
 
     rows = stage(distinct_ids(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding"),
                               "vec_id"), "vectors")
@@ -124,7 +125,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     single = usable.join(nodes.select("node", "copies"), F.col("vec_id") == F.col("node")).select(
         "node", "label", "copies", "unit")
 
-    found = stage(leaf_links(stage(single, "single"), least), "leaf-links")
+    single = stage(single, "single")
+    # each length has a forest of its own
+    lengths = [r.n for r in single.select(F.size("unit").alias("n")).distinct().collect()]
+    found = [stage(leaf_links(single.where(F.size("unit") == n), least), "leaf-links") for n in lengths or [0]]
+    found = reduce(DataFrame.union, found)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     described = (nodes.join(links, "node", "left").join(groups, "node", "left")

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def usable_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, matrix) of the vectors that aren't null and hold only finite numbers.
-
-    Vectors of another length than most of the batch's are left out, too.
-    """
+def usable_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(rows, matrix) for each length of the vectors that aren't null and hold only finite numbers."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
-    if not lengths.any():
-        return np.zeros(0, np.int64), np.zeros((0, 0))
-    width = int(np.bincount(lengths[lengths > 0]).argmax())
-    rows = np.flatnonzero(lengths == width)
-    values = column.take(pa.array(rows)).flatten().cast(pa.float64())
-    matrix = values.to_numpy(zero_copy_only=False).reshape(-1, width)
-    fine = np.isfinite(matrix).all(1)
-    return rows[fine], matrix[fine]
+    for width in np.unique(lengths[lengths > 0]).tolist():
+        rows = np.flatnonzero(lengths == width)
+        values = column.take(pa.array(rows)).flatten().cast(pa.float64())
+        matrix = values.to_numpy(zero_copy_only=False).reshape(-1, width)
+        fine = np.isfinite(matrix).all(1)
+        yield rows[fine], matrix[fine]

@@ -52,6 +52,17 @@ def test_vector_groups_equal_brute_force(table):
     assert len(found) == len(group)
 
 
+def test_vectors_of_every_length_take_part(spark):
+    # made-up vectors, each of the rarer length beside several of the other
+    rows = [(k, [1.0, k / 100, 0.5] if k % 4 else [1.0, k / 100], 0) for k in range(24)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").coalesce(1)
+    found = top_scores.top_inner_products(table, every=1, count=30).collect()
+    same = {k: {j for j, v, _ in rows if len(v) == len(own) and j != k} for k, own, _ in rows}
+    assert {k: {r.vec_id for r in found if r.query_id == k} for k in same} == same
+    groups = vector_groups.near_duplicate_vectors(table, least=0.9).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in groups} == {k: (len(o), min(o | {k})) for k, o in same.items()}
+
+
 def pages():
     html = [None, "", "<p>one</p>", "<p>one</p>", "WARC/1.1\r\n\r\n", "é\r\n\r\n", "x" * 100_000, "<p>one</p>"]
     urls = ["http://a.net/x", None, "no url", "https://sub.EXAMPLE.com/de/1?q", "http://example.com/en/\r\nX: y",
