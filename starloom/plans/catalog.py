@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans import reports, worksheets
 from starloom.plans.revisions import latest_reports
 from starloom.plans.star import Star
 from starloom.plans.star_sql import over_star, over_star_with
@@ -77,6 +79,48 @@ def flat_star_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.join(crashes, "crash_id", "left").select(*FLAT_COLUMNS)
 
 
+# The regular reports: where each comes from, and its key columns.
+REPORTS = {
+    "deaths_by_road_user": (reports, ["road_user"]),
+    "deaths_by_age_group": (reports, ["age_group"]),
+    "deaths_by_state": (reports, ["state"]),
+    "deaths_by_lga": (reports, ["lga_name"]),
+    "deaths_by_hour": (reports, ["hour_of_day"]),
+    "deaths_by_vehicle": (reports, []),
+    "deaths_by_holiday": (reports, []),
+    "deaths_by_speed_category": (reports, ["speed_category"]),
+    "crashes_by_age_gender": (worksheets, ["age_group", "gender"]),
+    "crashes_by_road_user": (worksheets, ["road_user"]),
+    "crashes_by_state_remoteness": (worksheets, ["state", "remoteness_area"]),
+    "crash_hotspot_lgas": (worksheets, ["lga_name"]),
+    "crashes_by_hour": (worksheets, ["hour_of_day"]),
+    "crashes_by_vehicle_mix": (worksheets, ["articulated", "bus", "heavy_rigid"]),
+    "crashes_by_holiday": (worksheets, ["christmas", "easter", "festival"]),
+    "christmas_crashes_and_dates": (worksheets, ["christmas"]),
+    "crashes_by_speed_road_type": (worksheets, ["speed_category", "road_type"]),
+}
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the 17 regular reports as tables of the current database, all from one star.
+
+    Tables of these names are replaced. Returns each report's numbers, read back by table
+    name: report, member (its keys as column=value), measure and value.
+    """
+    star = Star.from_sources(spark, source_dir)
+    folder = f"{star_folder(spark, source_dir, 'wide')}/reports"
+    contents = []
+    for name, (module, keys) in REPORTS.items():
+        (getattr(module, f"{name}_in")(star).coalesce(1).write.mode("overwrite")
+         .option("path", f"{folder}/{name}").saveAsTable(name))
+        table = spark.table(name)
+        member = F.concat_ws("; ", *(F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("NULL"))) for k in keys))
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in table.columns if c not in keys]
+        contents.append(table.select(F.lit(name).alias("report"), member.alias("member"), F.inline(F.array(*measures))))
+    return reduce(DataFrame.union, contents)
+
+
 PUBLISH_STAR_TABLES_SQL = over_star("\nUNION ALL ".join(
     f"SELECT '{table}', '{name}', {k}, count(*), count({column}) FROM {source}"
     for table, (source, names) in PUBLISHED.items() for k, (column, name) in enumerate(names.items(), 1)))
@@ -89,3 +133,14 @@ LEFT JOIN dim_date_wide USING (date_id) LEFT JOIN dim_location_wide USING (locat
 LEFT JOIN dim_time USING (time_id) LEFT JOIN dim_vehicle USING (vehicle_id)
 LEFT JOIN dim_event_wide USING (event_id) LEFT JOIN dim_people_wide USING (people_id)
 LEFT JOIN dim_lga_wide USING (lga_id) LEFT JOIN dim_road USING (road_id) LEFT JOIN latest USING (crash_id)""")
+
+
+def _numbers_sql(name: str, module: ModuleType, keys: list[str]) -> str:
+    member = f"concat_ws('; ', {', '.join(f"'{k}=' || coalesce({k}::VARCHAR, 'NULL')" for k in keys)})" if keys else "''"
+    measures = f"* EXCLUDE ({', '.join(keys)})" if keys else "*"
+    return f"""SELECT '{name}' AS report, member, measure, value
+FROM (SELECT {member} AS member, COLUMNS({measures})::DOUBLE FROM ({getattr(module, f'{name.upper()}_SQL')}))
+UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE member)))"""
+
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL ".join(_numbers_sql(name, *source) for name, source in REPORTS.items())

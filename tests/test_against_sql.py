@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from starloom.plans import (areas, audits, catalog, checks, exports, patterns, reporting, reports, revisions,
-                            star_tables, trends, worksheets)
+from starloom.plans import (areas, audits, catalog, checks, exports, patterns, profiles, register, reporting, reports,
+                            revisions, star_tables, trends, worksheets)
 from starloom.plans.refresh import incremental_star_refresh
-from starloom.streaming import aggregates, dedupe, fact_load, upserts
+from starloom.streaming import aggregates, dedupe, fact_load, matches, upserts
 from tests.conftest import duckdb_over, normalise
 
 ST = star_tables
@@ -81,6 +81,12 @@ CASES = {
     "crash_circumstance_patterns": (patterns.crash_circumstance_patterns, patterns.CRASH_CIRCUMSTANCE_PATTERNS_SQL),
     "flat_star_extract": (catalog.flat_star_extract, catalog.FLAT_STAR_EXTRACT_SQL),
     "publish_star_tables": (catalog.publish_star_tables, catalog.PUBLISH_STAR_TABLES_SQL),
+    "publish_reports": (catalog.publish_reports, catalog.PUBLISH_REPORTS_SQL),
+    "suggest_area_codes": (areas.suggest_area_codes, areas.SUGGEST_AREA_CODES_SQL),
+    "clean_fatalities": (register.clean_fatalities, register.CLEAN_FATALITIES_SQL),
+    "deaths_with_crash_as_known": (register.deaths_with_crash_as_known, register.DEATHS_WITH_CRASH_AS_KNOWN_SQL),
+    "profile_extracts": (profiles.profile_extracts, profiles.PROFILE_EXTRACTS_SQL),
+    "stream_match_deaths_to_crashes": (matches.stream_match_deaths_to_crashes, matches.MATCHES_SQL),
     "orphan_fatality_rows": (audits.orphan_fatality_rows, audits.ORPHAN_FATALITY_ROWS_SQL),
     "duplicate_fatality_rows": (audits.duplicate_fatality_rows, audits.DUPLICATE_FATALITY_ROWS_SQL),
     "unmatched_lga_names": (audits.unmatched_lga_names, audits.UNMATCHED_LGA_NAMES_SQL),
