@@ -21,7 +21,7 @@ from starloom.llm.set_pairs import IdFilter, similar_pairs
 from starloom.llm.staging import Scratch, read_table, stage
 
 # Shingle counts are kept in this many cells, which a shingle's hash chooses.
-CELL_BITS = 22
+CELL_BITS = 20
 # Most shared shingles that a document may ask for, and the cost of comparing two sets
 # against that of reading an index entry.
 MOST_SHARED = 4
@@ -93,21 +93,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                  *mark_columns(np.array(marks, np.int64).reshape(-1, MARKS))],
                 ["doc_id", "size", "one", "two", "need", "keys", *MARK_NAMES])
 
-    def sets(wanted: IdFilter) -> DataFrame:
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(wanted: IdFilter) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                batch = batch.filter(pa.array(wanted.may_have(batch.column(0).to_numpy())))
-                hashes = [shingles.tobytes() for shingles in shingle_sets(batch.column(1), width)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["node", "hashes"])
-        return docs.where("doc_id is not null").mapInArrow(gather, "node long, hashes binary")
+                yield batch.filter(pa.array(wanted.may_have(batch.column(0).to_numpy())))
+        return docs.where("doc_id is not null").toDF("node", "text").mapInArrow(choose, "node long, text string")
 
     with Scratch(spark) as scratch:
         def verify(pairs: DataFrame) -> DataFrame:
             wanted = IdFilter(pairs.select("a").union(pairs.select("b")))
-            return similar_pairs(pairs, scratch.stage(sets(wanted)), percent)
+            chosen_texts = scratch.stage(texts(wanted))
+            wanted.release()
+            return similar_pairs(pairs, chosen_texts, percent, lambda column: shingle_sets(column, width))
 
         described = scratch.stage(docs.mapInArrow(
             describe, "doc_id long, size long, one long, two long, need int, keys array<long>, " + MARK_TYPES))
+        costs.destroy()
         # documents with equal sets are one node, named by the smallest of their ids
         same = ["size", "one", "two"]
         nodes = scratch.stage(described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("node")))

@@ -26,6 +26,7 @@ CHARS = 7
 RECALL = 0.985
 # Longer bands propose fewer dissimilar pairs, but more of them are needed.
 MOST_BANDS, MOST_ROWS = 10, 4
+KEPT_LINES = 1_000_000
 
 
 def bands_for(percent: int) -> tuple[int, int]:
@@ -59,6 +60,14 @@ def lines_of(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield data, first + text[keep], line[keep], start[keep], end[keep]
 
 
+def line_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each line."""
+    for _, data, offsets in text_slices(column):
+        shingles, begin = char_shingles(data, offsets[:-1], offsets[1:], CHARS)
+        for a, b in zip(begin[:-1], begin[1:]):
+            yield np.unique(shingles[a:b])
+
+
 def distinct_sets(shingles: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of each span, one span after the other, and their numbers."""
     for a, b in zip(begin[:-1], begin[1:]):
@@ -89,8 +98,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     multipliers = mix(np.arange(7, 7 + bands * rows, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a line's keys leave a task once, so a line that fills the corpus isn't sent for each occurrence
+        keyed: set[int] = set()
         for batch in batches:
             ids = batch.column(0).to_numpy()
+            if len(keyed) > KEPT_LINES:
+                keyed.clear()
             for data, text, line, start, end in lines_of(batch.column(1)):
                 if not len(start):
                     continue
@@ -104,7 +117,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     for m in multipliers[band * rows:(band + 1) * rows]:
                         key = mix(key + np.minimum.reduceat(np.multiply(short, m, out=product), begin[:-1]))
                     keys[:, band] = key
-                offsets = np.arange(0, keys.size + 1, bands, dtype=np.int32)
+                fresh = np.array([n not in keyed and not keyed.add(n) for n in hashes.tolist()])
+                keys = keys[fresh]
+                offsets = np.concatenate([[0], bands * np.cumsum(fresh)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[text]), pa.array(line, pa.int64()), pa.array(hashes.view(np.int64)),
                      pa.array(occurrence_marks(hashes, line)),
@@ -122,12 +137,12 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     if len(ask):
                         hashes, sizes = distinct_sets(*char_shingles(data, start[ask], end[ask], CHARS))
                         marks = parity_marks(hashes, np.repeat(np.arange(len(ask)), sizes), len(ask))
-                        offsets = np.concatenate([[0], 8 * np.cumsum(sizes)]).astype(np.int32)
+                        lines = [data[a:b].tobytes() for a, b in zip(start[ask].tolist(), end[ask].tolist())]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(nodes[ask]), pa.array(sizes), *mark_columns(marks),
-                             pa.Array.from_buffers(pa.binary(), len(ask), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])],
-                            ["node", "size", *MARK_NAMES, "hashes"])
-        return (texts.mapInArrow(sets, f"node long, size long, {MARK_TYPES}, hashes binary")
+                             pa.array(lines, pa.binary()).cast(pa.string())],
+                            ["node", "size", *MARK_NAMES, "text"])
+        return (texts.mapInArrow(sets, f"node long, size long, {MARK_TYPES}, text string")
                 .dropDuplicates(["node"]).withColumn("need", F.lit(1)))
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -135,13 +150,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         described: list[DataFrame] = []
 
         def describe_shared(shared: DataFrame) -> DataFrame:
-            described.append(scratch.stage(gather(IdFilter(shared)).join(shared, "node")))
-            return described[0].drop("hashes")
+            wanted = IdFilter(shared)
+            described.append(scratch.stage(gather(wanted).join(shared, "node")))
+            wanted.release()
+            return described[0].drop("text")
 
         lines = scratch.stage(texts.mapInArrow(
             describe, "doc_id long, line long, node long, mark long, keys array<long>"))
         groups = link_by_keys(lines.select(F.explode("keys").alias("key"), "node"), describe_shared, percent,
-                              lambda pairs: similar_pairs(pairs, described[0], percent))
+                              lambda pairs: similar_pairs(pairs, described[0], percent, line_sets))
         placed = (lines.select("doc_id", "line", "node", "mark").join(groups, "node", "left")
                   .select("doc_id", "line", "mark", F.coalesce("component", "node").alias("line_group")))
         firsts = (placed.groupBy("line_group").agg(F.min(F.struct("doc_id", "line")).alias("first"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,29 +29,35 @@ class IdFilter:
             bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
         self.bits = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
+    def release(self) -> None:
+        """Free the filter everywhere, once what it chose is staged."""
+        self.bits.destroy()
+
     def may_have(self, ids: np.ndarray) -> np.ndarray:
         cell = ids.astype(np.int64) & ((1 << FILTER_BITS) - 1)
         return (self.bits.value[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int,
+                  sets_of: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
     """Those pairs a, b whose sets have a Jaccard index of at least `percent` %.
 
-    `sets` has node and hashes (sorted distinct 64-bit integers as bytes).
+    `texts` has node and text, and `sets_of` gives the sorted distinct hashes of each text.
+    Texts travel instead of their sets, because they take far less room.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)])
+            for x, y in zip(sets_of(batch.column(2)), sets_of(batch.column(3))):
+                both = np.concatenate([x, y])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
                 pa.array(keep, pa.bool_()))
 
-    # sets that no pair needs aren't shuffled as long as Spark finds the ids small enough to broadcast
+    # texts that no pair needs aren't shuffled as long as Spark finds the ids small enough to broadcast
     ids = pairs.select("a").union(pairs.select("b")).toDF("node")
-    sets = sets.select("node", "hashes").join(ids, "node", "left_semi")
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    texts = texts.select("node", "text").join(ids, "node", "left_semi")
+    return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
