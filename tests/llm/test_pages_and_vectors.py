@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -147,3 +148,18 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_filter.judge_urls(none, {"net/": "block"}).isEmpty()
     assert warc.archive_pages(none).isEmpty()
+
+
+def test_scores_of_large_components_are_exact(spark):
+    rng = random.Random(9)
+    vectors = {1: [9e6, 1.0], 2: [1.0, 1.0], 3: [-9e6, 9e6], 4: [1e12, -1e12]}
+    vectors |= {k: [rng.uniform(-1, 1) * 10.0 ** rng.randrange(9) for _ in range(2)] for k in range(5, 60)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {k: [math.floor(256 * x) for x in v] for k, v in vectors.items()}
+    found = {}
+    for r in top_scores.top_inner_products(table, every=1, count=3).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    for query, ours in whole.items():
+        scores = sorted(((-sum(a * b for a, b in zip(ours, other)), k) for k, other in whole.items() if k != query))[:3]
+        if all(abs(s) < 2 ** 63 for s, _ in scores):
+            assert found[query] == {n: (k, -s) for n, (s, k) in enumerate(scores, 1)}
