@@ -146,12 +146,17 @@ def learn_languages(docs: DataFrame) -> Network:
             yield pa.RecordBatch.from_pydict({"lang": pa.array(languages, pa.string()),
                                               "bytes": pa.array(rows, pa.binary())})
 
-    known = docs.where("doc_id is not null and lang is not null").where(~held_out()).where(has_letter())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= PER_LANGUAGE).orderBy("place", F.xxhash64("doc_id")).limit(MAX_LABELLED)
-              .select("doc_id").distinct())
-    taken = known.join(F.broadcast(chosen), "doc_id").select("lang", letters().alias("text"))
+    known = docs.where("doc_id is not null and lang is not null").where(~held_out())
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LABELLED)
+    # a share of each language's ids, twice as large as wanted, is enough to rank
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    few = (known.select("doc_id", "lang").join(F.broadcast(counts), "lang")
+           .where(place * F.col("count") <= (2 * PER_LANGUAGE + 100) * (1 << 30)))
+    by_hash = Window.partitionBy("lang").orderBy(place, "doc_id")
+    chosen = (few.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= PER_LANGUAGE)
+              .orderBy("rank", place, "doc_id").limit(MAX_LABELLED).select("doc_id").distinct())
+    taken = (known.join(F.broadcast(chosen), "doc_id").where(has_letter())
+             .select("lang", letters().alias("text")))
     rows = taken.mapInArrow(sample, "lang string, bytes binary").toPandas().sort_values(["lang", "bytes"])
     languages = sorted(rows["lang"].unique())
     network = Network(languages)
