@@ -20,7 +20,21 @@ from starloom.llm.staging import read_table
 from starloom.llm.vocabulary import tokenizer_file
 
 SPACE = "▁"
-KEEP_WORDS = 400_000
+KEEP_WORDS, KEEP_WINDOWS = 400_000, 200_000
+
+
+class Window:
+    """What a search can still use: the open starts of pieces, and the text from the first of them.
+
+    Windows that look alike are one object, which remembers what each next character
+    leads to.
+    """
+
+    __slots__ = ("text", "starts", "after")
+
+    def __init__(self, text: str, starts: tuple[tuple[int, str | None], ...]):
+        # (characters since the start, piece before it), longest first
+        self.text, self.starts, self.after = text, starts, {}
 
 
 class PieceModel:
@@ -36,6 +50,7 @@ class PieceModel:
         self.byte_of = {k: b for b, k in self.byte.items()}
         self.ids = {p: k for k, p in enumerate(names) if k not in control and k not in self.byte_of}
         self.text_of = [None if k in control else p for k, p in enumerate(names)]
+        self.plain = [None if k in self.byte_of else p for k, p in enumerate(self.text_of)]
         self.longest = max(map(len, self.ids))
         self.begun = {p[:k] for p in self.ids for k in range(1, len(p))}
         scores = {p: -self.library.get_score(k) for p, k in self.ids.items()}
@@ -43,51 +58,63 @@ class PieceModel:
         # white space only begins pieces, so a word's first boundary is one for every path
         self.word_bound = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words: dict[str, list[int]] = {}
+        self.windows: dict[tuple, Window] = {}
+        self.first = Window("", ((0, None),))
+
+    def advance(self, window: Window, character: str) -> tuple[Window, str]:
+        """The window one character on, and the last piece of the text up to there."""
+        text, last, still_open = window.text + character, None, []
+        for length, before in window.starts:
+            piece = text[len(text) - length - 1:]
+            if last is None and (piece in self.ids or len(piece) == 1) and (
+                    before is None or self.neighbours.apart(before, piece)):
+                last = piece
+            if piece in self.begun:
+                still_open.append((length + 1, before))
+        key = (text[len(text) - max((n for n, _ in still_open), default=0):], (*still_open, (0, last)))
+        if len(self.windows) > KEEP_WINDOWS:
+            self.windows.clear()
+        if (after := self.windows.get(key)) is None:
+            after = self.windows[key] = Window(*key)
+        window.after[character] = after, last
+        return after, last
 
     def search(self, text: str) -> Iterator[list[int]]:
         """Runs of final ids, in order, for text that has its spaces marked."""
-        # position: (start of its last piece, that piece)
-        back: dict[int, tuple[int, str | None]] = {0: (0, None)}
-        ids, begun, apart, known = self.ids, self.begun, self.neighbours.apart, self.neighbours.known
-        done, open_starts = 0, [0]
-        for end in range(1, len(text) + 1):
-            found, still_open = False, []
-            for start in open_starts:
-                piece = text[start:end]
-                if not found and (piece in ids or end - start == 1):
-                    before = back[start][1]
-                    found = before is None or known.get((before, piece)) or apart(before, piece)
-                    if found:
-                        back[end] = (start, piece)
-                if piece in begun:
-                    still_open.append(start)
-            still_open.append(end)
-            open_starts = still_open
-            if end - done >= 2 * self.longest:
-                common = self.meeting(back, open_starts)
-                if common > done:
-                    yield self.path(back, done, common)
-                    done = common
-                    for old in [p for p in back if p < done]:
-                        del back[old]
-        if done < len(text):
-            yield self.path(back, done, len(text))
+        # the last piece of the text up to each position after `done`
+        back: list[str] = []
+        done, window, span = 0, self.first, 2 * self.longest
+        for at in range(0, len(text), span):
+            for character in text[at:at + span]:
+                if (step := window.after.get(character)) is None:
+                    step = self.advance(window, character)
+                window, piece = step
+                back.append(piece)
+            end = at + span
+            if end < len(text):
+                common = self.meeting(back, [end - n - done for n, _ in window.starts])
+                if common > 0:
+                    yield self.path(back, common)
+                    del back[:common]
+                    done += common
+        if back:
+            yield self.path(back, len(back))
 
     @staticmethod
-    def meeting(back: dict[int, tuple[int, str | None]], ends: list[int]) -> int:
+    def meeting(back: list[str], ends: list[int]) -> int:
         """The last boundary that the paths to all these positions share."""
         ends = set(ends)
         while len(ends) > 1:
             last = max(ends)
             ends.remove(last)
-            ends.add(back[last][0])
+            ends.add(last - len(back[last - 1]))
         return ends.pop()
 
-    def path(self, back: dict[int, tuple[int, str | None]], start: int, end: int) -> list[int]:
+    def path(self, back: list[str], end: int) -> list[int]:
         pieces = []
-        while end > start:
-            end, piece = back[end]
-            pieces.append(piece)
+        while end > 0:
+            pieces.append(back[end - 1])
+            end -= len(pieces[-1])
         ids: list[int] = []
         for piece in reversed(pieces):
             known = self.ids.get(piece)
@@ -117,6 +144,9 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
+        pieces = [self.plain[k] for k in ids]
+        if None not in pieces:
+            return "".join(pieces).replace(SPACE, " ").removeprefix(" ")
         data = bytearray()
         for k in ids:
             if (b := self.byte_of.get(k)) is not None:
