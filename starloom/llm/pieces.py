@@ -144,7 +144,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
-        pieces = [self.plain[k] for k in ids]
+        pieces = list(map(self.plain.__getitem__, ids))
         if None not in pieces:
             return "".join(pieces).replace(SPACE, " ").removeprefix(" ")
         data = bytearray()
