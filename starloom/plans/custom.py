@@ -16,11 +16,12 @@ MEASURES = ("deaths", "crashes", "dwellings", "population")
 
 def star_report(star: Star, fields: Sequence[tuple[str, str]],
                 filters: Sequence[Column] = (),
-                measures: Sequence[str] = ("deaths", "crashes")) -> DataFrame:
+                measures: Sequence[str] = ("deaths", "crashes"), keep_unmatched: bool = False) -> DataFrame:
     """Group fact rows by dimension ``fields`` and compute ``measures``.
 
     ``fields`` are (dimension, attribute) pairs such as ("location", "state"); rows
-    without a key in a named dimension drop out, as with an inner join. Measures:
+    without a key in a named dimension drop out, as with an inner join, or with
+    ``keep_unmatched`` stay, with NULL for that dimension's attributes. Measures:
     ``deaths`` (fact rows), ``crashes`` (distinct crash numbers present in the crash
     extract), ``dwellings`` and ``population`` (summed once per area row).
     """
@@ -34,13 +35,14 @@ def star_report(star: Star, fields: Sequence[tuple[str, str]],
     for dim, attr in fields:
         spec = star.spec[dim]
         if attr in spec.dim_cols:
-            names.append(F.col(spec.fact_cols[spec.dim_cols.index(attr)]).alias(attr))
+            value = F.col(spec.fact_cols[spec.dim_cols.index(attr)])
+            names.append((F.when(F.col(spec.key).isNotNull(), value) if keep_unmatched else value).alias(attr))
         else:
             carry.setdefault(dim, []).append(attr)
             names.append(F.col(attr))
     if needs_area:
         carry.setdefault("lga", []).extend(["lga_size", "population"])
-    rows = star.fact_rows(dims, carry=carry, required=dims)
+    rows = star.fact_rows(dims, carry=carry, required=() if keep_unmatched else dims)
     for condition in filters:
         rows = rows.filter(condition)
     keys = [attr for _, attr in fields] or ["__all"]

@@ -177,3 +177,11 @@ def test_area_profiles_equal_brute_force(spark, data_root):
         assert got[name]["deaths"] == n
         assert got[name]["user_0"] == pytest.approx(drivers)
         assert got[name]["user_2"] == pytest.approx(walkers)
+
+
+def test_custom_report_can_keep_unmatched_rows(spark, source):
+    star = Star.from_sources(spark, source)
+    matched, all_rows = ({r.hour: r.deaths for r in custom.star_report(
+        star, [("time", "hour")], measures=["deaths"], keep_unmatched=keep).collect()} for keep in (False, True))
+    assert None not in matched and all_rows.pop(None) == star.fact().where("time_id is null").count() > 0
+    assert all_rows == matched
