@@ -18,6 +18,7 @@ from starloom.operators.filters import trim_footer
 from starloom.operators.materialize import materialize
 from starloom.plans.areas import STATES
 from starloom.plans.star import death_rows
+from starloom.session import ship_package
 from starloom.sources.raw import POPULATION_FOOTER_ROWS, POPULATION_YEARS, Extracts
 
 LEVEL_MONTHS = 36
@@ -135,6 +136,7 @@ def breaks_in_monthly_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
             "first_month": months["m"].iloc[a] % 12 + 1, "months": b - a, "deaths": months["deaths"].iloc[a:b].sum(),
             "deaths_per_day": y[a:b].mean()} for k, (a, b) in enumerate(zip(starts, ends), 1)])
 
+    ship_package(spark)
     days = F.day(F.last_day(F.make_date(F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1))))
     months = monthly_deaths(death_rows(Extracts(spark, source_dir).fatalities)).select("state", "m", "deaths", days.alias("days"))
     # a group has one row for each month of the calendar
