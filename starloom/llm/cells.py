@@ -54,6 +54,7 @@ def count_in_cells(table: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterat
              .repartition("block", F.pmod(F.spark_partition_id(), F.lit(16))).mapInArrow(add, schema)
              .repartition("block").mapInArrow(add, schema))
     result = np.zeros((max(1, 1 << bits - BLOCK_BITS), min(1 << BLOCK_BITS, 1 << bits)), np.int64)
-    for row in parts.toLocalIterator():
+    # a local iterator would run a job for each partition
+    for row in parts.collect():
         result[row.block] += np.frombuffer(row.cells, np.int64)
     return result.reshape(-1)

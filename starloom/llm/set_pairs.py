@@ -25,7 +25,8 @@ class IdFilter:
                 .groupBy(F.expr("bitmap_bucket_number(cell)").alias("bucket"))
                 .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(cell))").alias("bits")))
         bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-        for row in rows.toLocalIterator():
+        # a local iterator would run a job for each partition
+        for row in rows.collect():
             bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
         self.bits = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
