@@ -3,6 +3,9 @@ stores): existence checks and removal of folders a job made itself."""
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -40,15 +43,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-def file_signature(spark: SparkSession, path: str) -> tuple:
-    """(name, size, modification time) of every file under ``path``."""
+def file_signature(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and modification time of every file under ``path``.
+
+    The listing stays in the JVM and reaches Python as one text, so the number of calls
+    doesn't grow with the number of files. A missing path has an empty digest.
+    """
     jpath, fs = _fs(spark, path)
     if not fs.exists(jpath):
-        return ()
-    found = []
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        status = files.next()
-        found.append((status.getPath().toString(), status.getLen(),
-                      status.getModificationTime()))
-    return tuple(sorted(found))
+        return ""
+    statuses = spark._jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(fs, jpath)
+    # reading a file changes its access time
+    listing = re.sub(r"access_time=-?\d+; ", "", statuses.toString())
+    return hashlib.sha256(listing.encode()).hexdigest()

@@ -3,8 +3,11 @@
 The workbook and report contents here are made up for the tests."""
 
 import datetime as dt
+import os
 import zipfile
+from pathlib import Path
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.sources.csv_tables import read_csv_table, write_csv_table
@@ -97,3 +100,16 @@ def test_orphans_count_by_row(spark):
     crashes = spark.createDataFrame([(1,), (2,)], "crash_id long")
     assert orphan_count(fact, [("crash_id", crashes, "crash_id")]) == 51
     assert orphan_count(fact.filter("crash_id = 1"), [("crash_id", crashes, "crash_id")]) == 0
+
+
+def test_signature_follows_changes_only(spark, scratch):
+    from starloom.sources.files import file_signature
+    assert file_signature(spark, f"{scratch}/t") == ""
+    spark.range(20).withColumn("part", F.col("id") % 2).repartition(3).write.partitionBy("part").parquet(f"{scratch}/t")
+    before = file_signature(spark, f"{scratch}/t")
+    spark.read.parquet(f"{scratch}/t").collect()
+    assert file_signature(spark, f"{scratch}/t") == before
+    file = next(Path(scratch, "t", "part=1").glob("*.parquet"))
+    assert file_signature(spark, str(file)) not in ("", before)
+    os.utime(file, (1, 1))
+    assert file_signature(spark, f"{scratch}/t") != before
