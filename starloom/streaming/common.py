@@ -14,6 +14,9 @@ from starloom.sources.files import child_names, path_exists
 from starloom.sources.raw import SCHEMAS
 
 BATCH = "batch_id"
+# What has arrived is taken in batches of about this size. Every batch has a fixed cost, and
+# some jobs read what earlier ones wrote, so the number of files must not set that of batches.
+BYTES_PER_BATCH = 2 << 30
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -23,10 +26,14 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def read_arrivals(spark: SparkSession, name: str, path: str,
-                  files_per_batch: int = 1) -> DataFrame:
-    """A file stream of one extract: ``path`` is a folder or a file pattern."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+                  files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of one extract: ``path`` is a folder or a file pattern.
+
+    A micro-batch takes ``files_per_batch`` files, or by default ``BYTES_PER_BATCH``.
+    """
+    limit = (("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None
+             else ("maxFilesPerTrigger", files_per_batch))
+    return spark.readStream.schema(SCHEMAS[name]).option(*limit).parquet(path)
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None],

@@ -5,51 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import gather_records
 from starloom.sources.files import stream_glob
 from starloom.sources.raw import FATALITY_COLUMNS
 from starloom.sources.raw import SCHEMAS
-from starloom.streaming.common import (all_batches, job_folder, read_arrivals, run_to_end,
-                                       write_batch)
+from starloom.streaming.common import (all_batches, earlier_batches, job_folder, read_arrivals,
+                                       run_to_end, write_batch)
 
 RECORD_COLUMNS = [c for c, _ in FATALITY_COLUMNS if c != "src_pos"]
 
 
-def first_records(arrivals: DataFrame) -> DataFrame:
-    """Streaming aggregate per record (every column but ``src_pos``, NULL equal to
-    NULL): its smallest position and the first and last arriving file holding it.
-
-    The state store keeps one entry per distinct record, so nothing is re-read. With
-    one file per micro-batch, a record updated in a batch is new exactly when its
-    first and last files are the same file.
-    """
-    return (arrivals.withColumn("__file", F.col("_metadata.file_path"))
-            .groupBy(*RECORD_COLUMNS)
-            .agg(F.min("src_pos").alias("src_pos"), F.min("__file").alias("__first_file"),
-                 F.max("__file").alias("__last_file")))
+def new_records(arrivals: DataFrame, passed: DataFrame) -> DataFrame:
+    """The first of each group of equal arrivals (every column but ``src_pos``, NULL equal
+    to NULL), unless an equal record is among those ``passed``."""
+    records = (arrivals.withColumn("__new", F.lit(True))
+               .unionByName(passed.withColumn("__new", F.lit(False))))
+    return (gather_records(records, RECORD_COLUMNS).groupBy(*RECORD_COLUMNS)
+            .agg(F.min("src_pos").alias("src_pos"), F.min("__new").alias("__new"))
+            .filter("__new").select("src_pos", *RECORD_COLUMNS))
 
 
-def dedupe_records(spark: SparkSession, path: str, out: str) -> DataFrame:
+def dedupe_records(spark: SparkSession, path: str, out: str,
+                   files_per_batch: int | None = None) -> DataFrame:
     """Stream the fatality files at ``path`` and write passed records to ``out/passed``.
 
-    Files are taken one per micro-batch in arrival order; of equal records the one
-    with the smallest ``src_pos`` passes, once.
+    Files are taken in arrival order; of the equal records of a batch the one with the
+    smallest ``src_pos`` passes, once. What has passed is known from the written table
+    alone, so no record is held in memory from batch to batch.
     """
     passed_path = f"{out}/passed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = (batch.filter(F.col("__first_file") == F.col("__last_file"))
-               .select("src_pos", *RECORD_COLUMNS))
-        write_batch(new, passed_path, batch_id)
+        passed = earlier_batches(spark, passed_path, batch_id, SCHEMAS["fatalities"])
+        write_batch(new_records(batch, passed), passed_path, batch_id)
 
-    arrivals = read_arrivals(spark, "fatalities", path, files_per_batch=1)
-    run_to_end(first_records(arrivals), handle, f"{out}/_checkpoint", output_mode="update")
+    run_to_end(read_arrivals(spark, "fatalities", path, files_per_batch), handle, f"{out}/_checkpoint")
     return all_batches(spark, passed_path, SCHEMAS["fatalities"]).select("src_pos", *RECORD_COLUMNS)
 
 
 def stream_dedupe_fatalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """First of each group of equal death records, from the fatality file stream."""
     path = stream_glob(source_dir, "fatalities")
-    return dedupe_records(spark, path, job_folder(spark, "first_records", path))
+    return dedupe_records(spark, path, job_folder(spark, "passed_records", path))
 
 FIRST_RECORDS_SQL = f"""
 SELECT min(src_pos) AS src_pos, {', '.join(RECORD_COLUMNS)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.plans import revisions, star_tables, trends
 from starloom.plans.star import death_rows
 from starloom.sources.raw import Extracts
-from starloom.streaming import aggregates, dedupe, fact_load, upserts
+from starloom.streaming import aggregates, common, dedupe, fact_load, upserts
 from tests.conftest import normalise
 
 
@@ -30,6 +30,35 @@ def source(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(common, "BYTES_PER_BATCH", 1)
+
+
+def batches(spark, path):
+    return spark.read.parquet(path).select("batch_id").distinct().count()
+
+
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    from tests.extracts import write_extracts
+    for i in range(3):
+        write_extracts(spark, f"{tmp_path}/{i}", [dict(crash_id=i)], [dict(crash_id=i), dict(crash_id=9)])
+    deaths, crashes = (f"{tmp_path}/*/{name}.parquet" for name in ("fatalities", "crashes"))
+    seen = []
+    for limit in (1, 2 << 30):
+        monkeypatch.setattr(common, "BYTES_PER_BATCH", limit)
+        out = f"{tmp_path}/out-{limit}"
+        passed = dedupe.dedupe_records(spark, deaths, f"{out}/dedupe")
+        assert sorted(r["crash_id"] for r in passed.collect()) == [0, 1, 2, 9]
+        assert fact_load.load_facts(spark, f"{tmp_path}/0", deaths, f"{out}/fact").count() == 6
+        assert upserts.upsert_reports(spark, crashes, f"{out}/up").count() == 3
+        counts = aggregates.maintain_deaths_by_state_month(spark, deaths, f"{out}/counts")
+        assert [r["deaths"] for r in counts.collect()] == [6]
+        seen.append((batches(spark, f"{out}/dedupe/passed"), batches(spark, f"{out}/fact/fact"),
+                     common.latest_version(spark, f"{out}/up/current") + 1))
+    assert seen[0][1] > 1 and seen[0][2] > 1 and seen[1] == (1, 1, 1)
+
+
 def test_fact_load_equals_batch_build(spark, source, tmp_path):
     path = split_by_position(spark, source, "fatalities", str(tmp_path))
     out = str(tmp_path / "fact")
