@@ -113,3 +113,26 @@ def test_signature_follows_changes_only(spark, scratch):
     assert file_signature(spark, str(file)) not in ("", before)
     os.utime(file, (1, 1))
     assert file_signature(spark, f"{scratch}/t") != before
+
+
+def test_every_way_to_write_a_sheet_gives_the_same_rows(tmp_path):
+    from starloom.sources.workbooks import sheet_rows
+    plain = ('<row r="3" spans="1:4"><c r="A3" s="1" t="s"><v>1</v></c><c r="B3"><v>90071992547409931</v></c><c r="C3"/></row>'
+             '<row r="4"/><row r="5"><c r="C5"><v>-2.5</v></c><c r="ZZ5"><v>1</v></c></row>')
+    mixed = plain + ('<row><c t="str" r="A6"><v>a &lt; b</v></c><c r="B6" t="b"><v>1</v></c>'
+                     '<c r="C6" t="inlineStr"><is><t>c</t></is></c></row>')
+    expected = [["x", 90071992547409931, None], [None] * 3, [None, None, -2.5], ["a < b", True, "c"]]
+    for name, rows, count in (("plain", plain, 3), ("mixed", mixed, 4), ("comment", f"<!-- {plain} -->{mixed}", 4)):
+        _book(tmp_path / name, rows, ["w", "x"])
+        assert list(sheet_rows((tmp_path / name).read_bytes(), "Data", 1, 3)) == expected[:count]
+
+
+def test_workbooks_are_parsed_once_and_keep_long_numbers(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    for name in "ba":
+        rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{90071992547409930 + i}</v></c></row>' for i in range(1, 5))
+        _book(tmp_path / f"{name}.xlsx", rows, [])
+    got = read_sheets(spark, f"{tmp_path}/*.xlsx", "Data", 1, schema)
+    assert "MapInArrow" not in got._jdf.queryExecution().toString()
+    assert [tuple(r) for r in got.orderBy("src_pos").collect()] == [
+        (i, 90071992547409933 + i % 2) for i in range(4)]
