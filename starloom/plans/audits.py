@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import month_number, parse_time
+from starloom.operators.keys import gather_records
 from starloom.operators.materialize import SmallTable
 from starloom.plans.dimensions import area_rows
 from starloom.sources.raw import FATALITY_COLUMNS, Extracts
@@ -33,7 +34,7 @@ def duplicate_fatality_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of fatality rows equal in every column except ``src_pos``."""
     fatalities = Extracts(spark, source_dir).fatalities
     cols = [c for c in fatalities.columns if c != "src_pos"]
-    return (fatalities.groupBy(*cols)
+    return (gather_records(fatalities, cols).groupBy(*cols)
             .agg(F.min("src_pos").alias("first_src_pos"), F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)
             .select("first_src_pos", "crash_id", "copies"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import parse_time
+from starloom.operators.keys import gather_records
 from starloom.plans.revisions import CONTENT_COLUMNS, latest_reports
 from starloom.plans.star import death_rows
 from starloom.plans.star_sql import DEATHS_SQL, time_sql
@@ -85,7 +86,7 @@ def link_orphan_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     known = x.crashes.select("crash_id").distinct()
     orphans = (x.fatalities.join(known, "crash_id", "left_anti").groupBy(*record).agg(F.min("src_pos").alias("src_pos"))
                .select("src_pos", "crash_id", place, parse_time("time").alias("at")))
-    listed = x.fatalities.select(*record).distinct().groupBy("crash_id").agg(F.count("*").alias("listed"))
+    listed = gather_records(x.fatalities.select(*record), record).distinct().groupBy("crash_id").agg(F.count("*").alias("listed"))
     latest = latest_reports(x.crashes.select("src_pos", "loaded_at", "crash_id", "number_fatalities", "time",
                                              "lga_name", *AGREEING))
     lacking = (latest.join(listed, "crash_id", "left")

@@ -120,3 +120,15 @@ def test_groups_of_unknown_entities_count_zero(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 9), ("c", None)], "g string, id long")
     known = spark.createDataFrame([(1,), (1,), (2,)], "id long")
     assert sorted(map(tuple, count_entities(rows, ["g"], "id", "n", known).collect())) == [("a", 2), ("b", 0), ("c", 0)]
+
+
+def test_whole_records_are_not_grouped_before_they_are_shuffled(spark, scratch):
+    from starloom.plans import audits
+    from tests.extracts import write_extracts
+    folder = write_extracts(spark, scratch, [dict(crash_id=1)], [dict(crash_id=1), dict(crash_id=1), dict(crash_id=2)])
+    repeated = audits.duplicate_fatality_rows(spark, folder)
+    assert [tuple(r) for r in repeated.collect()] == [(0, 1, 2)]
+    plan = repeated._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
+    months = audits.reconcile_daily_counts(spark, folder)
+    assert [r["counted_deaths"] for r in months.collect()] == [2]
