@@ -106,7 +106,7 @@ def reconcile_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     crashes = (x.crashes.groupBy("year", "month")
                .agg(F.count_distinct("crash_id").alias("counted_crashes")))
     death_cols = [c for c in x.fatalities.columns if c != "src_pos"]
-    deaths = (x.fatalities.select(*death_cols).distinct().groupBy("year", "month")
+    deaths = (gather_records(x.fatalities.select(*death_cols), death_cols).distinct().groupBy("year", "month")
               .agg(F.count(F.lit(1)).alias("counted_deaths")))
     on = ["year", "month"]
     return (months.join(deaths_pub, on, "left").join(crashes, on, "left")
