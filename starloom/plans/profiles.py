@@ -18,13 +18,15 @@ def profile(df: DataFrame, name: str) -> DataFrame:
 
     Each row becomes one (column, value) pair per column, and equal pairs of a year are
     counted before they are moved. So one pass serves all columns, and a value that fills
-    a column costs one row.
+    a column costs one row. Columns go by number until then, since the pairs of a column
+    without repeated values are all held in memory while they are counted.
     """
     year = F.col("year") if "year" in df.columns else F.lit(None).cast("int")
-    cells = [F.struct(F.lit(c).alias("column_name"), F.lit(kind in NUMBERS).alias("number"), F.col(c).cast("string").alias("value"))
-             for c, kind in df.dtypes]
+    cells = [F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(df.columns)]
     values = (df.select(year.alias("year"), F.inline(F.array(*cells)))
-              .groupBy("column_name", "number", "year", "value").agg(F.count("*").alias("n")))
+              .groupBy("column", "year", "value").agg(F.count("*").alias("n"))
+              .withColumns({"column_name": F.get(F.array(*map(F.lit, df.columns)), "column"),
+                            "number": F.col("column").isin([i for i, (_, kind) in enumerate(df.dtypes) if kind in NUMBERS])}))
     number = F.when(F.col("number"), F.col("value").try_cast("double"))
     coded = F.coalesce(F.when(F.col("number"), number == -9).otherwise(F.col("value").isin(MISSING)), F.lit(False))
     known = F.col("value").isNotNull() & ~coded
