@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import hour_of_day, parse_time, prefixed_key, time_group
-from starloom.operators.keys import extend_surrogate_keys, number_rows
+from starloom.operators.keys import extend_surrogate_keys, first_seen_many, number_rows
 from starloom.plans.exports import STAR_SCHEMAS
 from starloom.plans.star import FACT_KEYS, Star
 from starloom.sources.files import stream_glob
@@ -23,6 +23,10 @@ from starloom.streaming.common import (all_batches, earlier_batches, job_folder,
                                        run_to_end, write_batch)
 
 STATIC_DIMENSIONS = ["date", "location", "vehicle", "event", "lga", "speed"]
+# What the fact and its dimensions need of a death record.
+SOURCE_COLUMNS = ["src_pos", "crash_id", "state", "month", "year", "dayweek", "time", "bus", "heavy_rigid",
+                  "articulated", "speed_limit", "road_user", "gender", "age", "sa4_name", "lga_name",
+                  "christmas", "easter", "age_group"]
 
 
 def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> DataFrame:
@@ -35,14 +39,17 @@ def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> Dat
     paths = {name: f"{out}/{name}" for name in ("fact", "dim_time", "dim_people")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Each use of a batch reads its files again, so one pass finds the members of both dimensions.
+        firsts = first_seen_many(batch.withColumn("time", parse_time("time")),
+                                 {"people": ["age_group", "gender"], "time": ["time"]})
         people_before = earlier_batches(spark, paths["dim_people"], batch_id, STAR_SCHEMAS["people"])
-        new_people = extend_surrogate_keys(batch, people_before, ["age_group", "gender"], "people_id")
+        new_people = extend_surrogate_keys(firsts["people"], people_before, ["age_group", "gender"],
+                                           "people_id", "__first")
         write_batch(new_people, paths["dim_people"], batch_id)
 
-        times = (batch.select("src_pos", parse_time("time").alias("time"))
-                 .filter(F.col("time").isNotNull()))
+        times = firsts["time"].filter(F.col("time").isNotNull())
         times_before = earlier_batches(spark, paths["dim_time"], batch_id, STAR_SCHEMAS["time"])
-        new_times = extend_surrogate_keys(times, times_before, ["time"], "time_id")
+        new_times = extend_surrogate_keys(times, times_before, ["time"], "time_id", "__first")
         new_times = new_times.select("time_id", "time", hour_of_day("time").alias("hour"),
                                      time_group(hour_of_day("time")).alias("time_group"))
         write_batch(new_times, paths["dim_time"], batch_id)
@@ -59,7 +66,7 @@ def load_facts(spark: SparkSession, source_dir: str, path: str, out: str) -> Dat
             "crash_id", *FACT_KEYS["narrow"])
         write_batch(fact, paths["fact"], batch_id)
 
-    run_to_end(read_arrivals(spark, "fatalities", path), handle, f"{out}/_checkpoint")
+    run_to_end(read_arrivals(spark, "fatalities", path).select(*SOURCE_COLUMNS), handle, f"{out}/_checkpoint")
     return all_batches(spark, paths["fact"], STAR_SCHEMAS["fact"])
 
 

@@ -73,6 +73,25 @@ def test_fact_load_equals_batch_build(spark, source, tmp_path):
     assert again.count() == expected.count()
 
 
+def test_fact_load_reads_a_batch_twice(spark, tmp_path, monkeypatch):
+    from tests.extracts import write_extracts
+    folder = write_extracts(spark, str(tmp_path / "in"), [dict(crash_id=1)], [dict(crash_id=k) for k in range(5)])
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def run_one_batch(stream, handle, checkpoint):
+        deaths = Extracts(spark, folder).fatalities.select(stream.columns)
+        handle(deaths.mapInArrow(count, deaths.schema), 0)
+
+    monkeypatch.setattr(fact_load, "run_to_end", run_one_batch)
+    assert fact_load.load_facts(spark, folder, f"{folder}/fatalities.parquet", str(tmp_path / "out")).count() == 5
+    assert read.value == 10
+
+
 def test_dedupe_keeps_first_of_each_group(spark, source, tmp_path):
     path = split_by_position(spark, source, "fatalities", str(tmp_path))
     got = dedupe.dedupe_records(spark, path, str(tmp_path / "dedupe"))
