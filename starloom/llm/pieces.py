@@ -8,10 +8,13 @@ window.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +53,16 @@ class PieceModel:
         self.byte_of = {k: b for b, k in self.byte.items()}
         self.ids = {p: k for k, p in enumerate(names) if k not in control and k not in self.byte_of}
         self.text_of = [None if k in control else p for k, p in enumerate(names)]
-        self.plain = [None if k in self.byte_of else p for k, p in enumerate(self.text_of)]
+        # control pieces stand for nothing
+        self.stands_for = pa.array([bytes([self.byte_of[k]]) if k in self.byte_of else (p or "").encode()
+                                    for k, p in enumerate(self.text_of)], pa.large_binary())
         self.longest = max(map(len, self.ids))
         self.begun = {p[:k] for p in self.ids for k in range(1, len(p))}
         scores = {p: -self.library.get_score(k) for p, k in self.ids.items()}
         self.neighbours = Neighbours(lambda a, b: scores.get(a + b), list)
         # white space only begins pieces, so a word's first boundary is one for every path
         self.word_bound = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.windows: dict[tuple, Window] = {}
         self.first = Window("", ((0, None),))
 
@@ -121,32 +126,49 @@ class PieceModel:
             ids += [known] if known is not None else [self.byte[b] for b in piece.encode()]
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; those of words that came before are remembered."""
+    def packed(self, text: str) -> bytes:
+        """The ids that a search finds, as 32-bit integers."""
+        return array("i", [k for run in self.search(text) for k in run]).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text, as 32-bit integers; those of words that came before are remembered."""
         text = self.library.normalize(text)
         if not self.word_bound:
-            return [k for run in self.search(text) for k in run]
+            return self.packed(text)
         if len(self.words) > KEEP_WORDS:
             self.words.clear()
-        ids: list[int] = []
+        first, *words = text.split(SPACE)
+        runs = list(map(self.words.get, words))
         lead = ""
-        for k, word in enumerate(text.split(SPACE)):
-            if k:
+        if None in runs:
+            for k, word in enumerate(words):
                 lead += SPACE
-            if word:
-                word, lead = lead + word, ""
-                if (known := self.words.get(word)) is None:
-                    known = [i for run in self.search(word) for i in run]
-                    if len(word) < 64:
-                        self.words[word] = known
-                ids += known
-        return ids + [i for run in self.search(lead) for i in run]
+                if not word:
+                    runs[k] = b""
+                    continue
+                # a single space before a word goes without saying
+                key = word if lead == SPACE else lead + word
+                if (known := self.words.get(key)) is None:
+                    known = self.packed(lead + word)
+                    if len(key) < 64:
+                        self.words[key] = known
+                runs[k], lead = known, ""
+        return b"".join([self.packed(first), *runs, self.packed(lead)])
+
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of several runs of ids, which lie one after the other and end at `ends[1:]`."""
+        _, offsets, data = self.stands_for.take(pa.array(ids)).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[ends]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(offsets), data])
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # bytes that aren't UTF-8
+            return pa.array([self.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])], pa.string())
+        texts = pc.replace_substring(texts, SPACE, " ")
+        return pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1).cast(pa.string())
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that aren't UTF-8 become replacement characters."""
-        pieces = list(map(self.plain.__getitem__, ids))
-        if None not in pieces:
-            return "".join(pieces).replace(SPACE, " ").removeprefix(" ")
         data = bytearray()
         for k in ids:
             if (b := self.byte_of.get(k)) is not None:
@@ -171,10 +193,12 @@ def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                ids = [pieces.encode(t.as_py() or "") for t in part.column(1)]
+                runs = [pieces.encode(t or "") for t in part.column(1).to_pylist()]
+                ids = np.frombuffer(b"".join(runs), np.int32)
+                ends = np.cumsum([0, *map(len, runs)]) // 4
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(pieces.decode, ids), pa.string())],
-                    ["doc_id", "ids", "decoded"])
+                    [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                     pieces.decode_all(ids, ends)], ["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")

@@ -114,6 +114,17 @@ def test_pieces_equal_the_library_and_decode(odd):
         assert row.decoded == library.decode(row.ids)
 
 
+def test_piece_decoding_mixes_bytes_and_plain_texts():
+    from sentencepiece import SentencePieceProcessor
+    file = tokenizer_file("piece_bpe_32k.model")
+    library, model = SentencePieceProcessor(model_file=file), pieces.PieceModel(file)
+    texts = ["two words two words", "", "\U0001f9ff\u4e2d and words", "  two   words  ", " \n", "end\u2581", "two"]
+    runs = [np.frombuffer(model.encode(t), np.int32) for t in texts]
+    assert [r.tolist() for r in runs] == [library.encode(t) for t in texts]
+    decoded = model.decode_all(np.concatenate(runs), np.cumsum([0, *map(len, runs)]))
+    assert decoded.to_pylist() == [library.decode(r.tolist()) for r in runs]
+
+
 def test_packing_places_every_id(odd, bpe):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(bpe)
