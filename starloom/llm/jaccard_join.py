@@ -106,17 +106,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             wanted.release()
             return similar_pairs(pairs, chosen_texts, percent, lambda column: shingle_sets(column, width))
 
-        described = scratch.stage(docs.mapInArrow(
-            describe, "doc_id long, size long, one long, two long, need int, keys array<long>, " + MARK_TYPES))
-        costs.destroy()
-        # documents with equal sets are one node, named by the smallest of their ids
         same = ["size", "one", "two"]
-        nodes = scratch.stage(described.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("node")))
-        chosen = scratch.stage(described.join(nodes, same).where("doc_id = node").dropDuplicates(["node", *same])
-                               .select("node", "size", "need", "keys", *MARK_NAMES))
-        found = link_by_keys(chosen.select(F.explode("keys").alias("key"), "node"),
+        # the keys and marks of all documents go as soon as each distinct set has its own
+        with Scratch(spark) as wide:
+            described = wide.stage(docs.mapInArrow(
+                describe, "doc_id long, size long, one long, two long, need int, keys array<long>, " + MARK_TYPES))
+            costs.destroy()
+            # documents with equal sets are one node, named by the smallest of their ids
+            rest = F.struct("need", "keys", *MARK_NAMES)
+            nodes = scratch.stage(described.where("size > 0").groupBy(*same)
+                                  .agg(F.min("doc_id").alias("node"), F.first(rest).alias("rest"))
+                                  .select("node", *same, "rest.*"))
+            described = scratch.stage(described.select("doc_id", *same))
+        chosen = nodes.where("node is not null").drop("one", "two")
+        found = link_by_keys(chosen.select(F.explode("keys").alias("key"), "node", "size"),
                              lambda shared: chosen.drop("keys").join(shared, "node"), percent, verify)
-        groups = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
+        groups = nodes.select("node", *same).join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
         return stage(described.select("doc_id", *same).join(groups, same, "left")
                      .select("doc_id", F.col("size").alias("n_shingles"),
                              F.coalesce("component", "doc_id").alias("component_id")), "groups")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from starloom.llm import jaccard_join, line_dedup, packing, pieces, quality, token_counts
+from starloom.llm import components, jaccard_join, line_dedup, packing, pieces, quality, token_counts
 from starloom.llm.vocabulary import tokenizer_file
 
 from .conftest import odd_documents
@@ -44,6 +44,32 @@ def test_jaccard_groups_equal_brute_force(odd):
     assert [r.component_id for r in found if r.doc_id is None] == [5]
 
 
+def test_entries_without_a_partner_of_similar_size_end(spark):
+    rows = [(1, 10, 100), (1, 11, 85), (1, 12, 50), (2, 10, 100), (2, 12, 50), (3, 13, 7), (3, 13, 7), (4, 12, 50), (4, 14, 45)]
+    found = components.shared_postings(spark.createDataFrame(rows, "key long, node long, size long"), 80).collect()
+    assert sorted(map(tuple, found)) == [(1, 10, 2), (1, 11, 2), (4, 12, 2), (4, 14, 2)]
+
+
+def test_groups_with_frequent_and_rare_shingles_equal_brute_force(spark):
+    rng = random.Random(3)  # made-up texts: one large and many small groups of near copies
+    rows = []
+    for group, copies in enumerate([60, *[4] * 10]):
+        words = rng.choices([f"w{k}" for k in range(40)], k=60)
+        for _ in range(copies):
+            changed = words[:]
+            for k in rng.sample(range(60), rng.randrange(4)):
+                changed[k] = f"x{rng.randrange(1000)}"
+            rows.append((len(rows), " ".join(changed)))
+    sets = {k: shingles(text, 3) for k, text in rows}
+    group = {k: k for k in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == group
+
+
 def test_index_entries_share_enough():
     rng = np.random.default_rng(1)
     costs = rng.integers(0, 5, 1 << jaccard_join.CELL_BITS).astype(np.uint8)
