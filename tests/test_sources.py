@@ -136,3 +136,26 @@ def test_workbooks_are_parsed_once_and_keep_long_numbers(spark, tmp_path):
     assert "MapInArrow" not in got._jdf.queryExecution().toString()
     assert [tuple(r) for r in got.orderBy("src_pos").collect()] == [
         (i, 90071992547409933 + i % 2) for i in range(4)]
+
+
+def test_plain_sheets_are_taken_apart_in_whole_arrays(tmp_path, monkeypatch):
+    from starloom.sources import workbooks
+    kinds = [T.StringType, T.LongType, T.DoubleType, T.TimestampType]
+    row = ('<row r="{0}" ht="15"><c r="A{0}" s="1" t="s"><v>{1}</v></c><c r="B{0}"><v>{0}</v></c><c r="C{0}" t="n"><v>-2.5</v></c>'
+           '<c r="D{0}" t="s"><v>2</v></c><c r="AA{0}"><v>1</v></c></row>')
+    rows = [row.format(i, i % 2) for i in range(1, 60)] + ['<row r="60"/><row r="61"><c r="A61"><v>7</v></c><c r="B61"/></row>']
+    odd = '<row r="62"><c r="A62" t="str"><v>a &lt; b</v></c></row><row r="63"/>'
+    strings = ["a &amp; b", " x ", "2020-01-02 03:04:05.000006"]
+    when = dt.datetime(2020, 1, 2, 3, 4, 5, 6, dt.timezone.utc)
+    expected = [([" x ", "a & b"][i % 2 == 0], i, -2.5, when) for i in range(3, 60)] + [(None,) * 4, ("7", None, None, None)]
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", 1000)
+    _book(tmp_path / "odd", "".join(rows) + odd, strings)
+    _book(tmp_path / "plain", "".join(rows), strings)
+
+    def read(name):
+        parts = workbooks.sheet_columns((tmp_path / name).read_bytes(), "Data", 1, kinds)
+        return [values for part in parts for values in zip(*(column.to_pylist() for column in part))]
+
+    assert read("odd") == expected + [("a < b", None, None, None), (None,) * 4]
+    monkeypatch.setattr(workbooks, "sheet_rows", None)  # would take rows one by one
+    assert read("plain") == expected
